@@ -52,6 +52,7 @@ AUDIT_STORE_SCHEMA = (
     "input_rows bigint, output_rows bigint, rejected_rows bigint, started_at timestamp, "
     "completed_at timestamp, details string"
 )
+BRONZE_FILE_ROWS = 1_000_000
 GOLD_TABLES = ("dim_customer", "dim_product", "fact_sales", "daily_revenue", "revenue_by_category", "kpis")
 STEPS = ("offers", "dead_letter", "bronze:customers", "bronze:products", "bronze:sales", "bronze", "silver", "gold")
 
@@ -238,10 +239,23 @@ class StrictJob:
         )
 
     def bronze(self, outcomes: DataFrame, dataset: Dataset) -> None:
-        """Write each ingested file of ``dataset`` as its own batch, then record it in the manifest."""
+        """Write each ingested file of ``dataset`` as its own batch, then record it in the manifest.
+
+        Rows are spread over ``ceil(row_count / BRONZE_FILE_ROWS)`` buckets per file
+        (the count is known from the file profile) and repartitioned by batch and
+        bucket: batches are written in parallel, each batch folder gets one Parquet
+        file per bucket, and a file holding a large share of the data is still
+        written by many tasks.
+        """
         ingested = outcomes.where((F.col("dataset") == dataset.name) & (F.col("outcome") == "INGESTED"))
-        rows = self.landing.rows(dataset, ingested, extra=("file_name",))
-        stamped = stamp(rows, file_batch_id(self.run_id), self.run_time, source_file=True).drop("landed_at")
+        rows = self.landing.rows(dataset, ingested, extra=("file_name", "row_count"))
+        buckets = F.greatest(F.lit(1), F.ceil(F.col("row_count") / F.lit(BRONZE_FILE_ROWS)))
+        stamped = (
+            stamp(rows, file_batch_id(self.run_id), self.run_time, source_file=True)
+            .withColumn("_bucket", F.pmod(F.col("line_no"), buckets))
+            .repartition("_batch_id", "_bucket")
+            .drop("landed_at", "row_count", "_bucket")
+        )
         append(stamped, self.layout.bronze(dataset), ["_batch_id"])
         entries = ingested.select(
             "file_id", "dataset", "feed", "landed_at", "fingerprint", "row_count",
