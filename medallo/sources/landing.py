@@ -36,7 +36,7 @@ class Landing:
         use_utc(spark)
         files = spark.read.parquet(f"{root}/landing_files.parquet").select(*FILE_COLUMNS)
         feeds = {
-            d.name: spark.read.parquet(f"{root}/{d.feed_table}.parquet").select("file_id", "line_no", *d.columns)
+            d.name: spread(spark.read.parquet(f"{root}/{d.feed_table}.parquet").select("file_id", "line_no", *d.columns))
             for d in DATASETS
         }
         return cls(files, feeds)
@@ -71,6 +71,19 @@ class Landing:
         return replace(self, files=files, feeds=feeds)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that arrives in fewer splits than the cluster has cores.
+
+    A table stored as one large row group is scanned by a single task, which
+    would then do all per-row work (parsing, hashing) alone. The check is made
+    at planning time; inputs with enough splits are left as they are, so large
+    tables are never shuffled for it. Results never depend on it: every
+    order-dependent step sorts by the delivery order explicitly.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def latest_file_per_feed(files: DataFrame) -> DataFrame:
     """The last file of each feed in delivery order (landed_at, then file_id)."""
     last = F.max(F.struct(*FILE_ORDER, *[c for c in files.columns if c not in FILE_ORDER]))
