@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from medallo.operators import marts, quality
 from medallo.plans.lenient import LenientPlan
+from medallo.plans.strict import StrictPlan
 from medallo.plans.strict_job import (
     RunStopped,
     StrictJob,
@@ -81,8 +82,7 @@ def audit_log(spark: SparkSession, root: str) -> DataFrame:
 def publish_table(spark: SparkSession, root: str) -> DataFrame:
     """Publish the strict daily revenue twice and read the current publication back."""
     state = new_run_folder(spark, "publish")
-    _job(spark, root, state, FIRST_RUN_TIME).run()
-    daily = gold_table(spark, state, "daily_revenue")
+    daily = StrictPlan(Landing.read(spark, root)).gold.daily_revenue
     target = f"{state}/published"
     publish(daily, target, "daily_revenue")
     publish(daily, target, "daily_revenue")
@@ -92,8 +92,7 @@ def publish_table(spark: SparkSession, root: str) -> DataFrame:
 def fact_sales_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     """Publish the strict fact partitioned by order date, then read it back."""
     state = new_run_folder(spark, "partitioned")
-    _job(spark, root, state, FIRST_RUN_TIME).run()
-    fact = gold_table(spark, state, "fact_sales").select(*SALES.columns, "revenue")
+    fact = StrictPlan(Landing.read(spark, root)).gold.fact.select(*SALES.columns, "revenue")
     target = f"{state}/by_day"
     publish(fact, target, "fact_sales", partition_by=["order_date"])
     back = read_published(spark, target, "fact_sales")
