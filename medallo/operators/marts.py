@@ -120,12 +120,22 @@ def lenient_kpis(fact: DataFrame) -> DataFrame:
 def revenue_rollup_state_customer(fact: DataFrame) -> DataFrame:
     """Revenue and distinct orders by (state, customer), per state, and in total.
 
-    A rollup; ``grouping_id`` tells a null state group apart from a subtotal.
+    A rollup gives the customer and state levels (``grouping_id`` tells a null
+    state group apart from a subtotal). The total comes from a global aggregate,
+    which yields its one row even when the fact is empty.
     """
     out = fact.rollup("state", "customer_id").agg(
         F.sum("revenue").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
         F.grouping_id().alias("_g"),
     )
-    level = F.when(F.col("_g") == 0, "customer").when(F.col("_g") == 1, "state").otherwise("total")
-    return out.select(level.alias("level"), "state", "customer_id", "revenue", "orders")
+    level = F.when(F.col("_g") == 0, "customer").otherwise("state")
+    levels = out.where(F.col("_g") < 3).select(level.alias("level"), "state", "customer_id", "revenue", "orders")
+    total = fact.agg(F.sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders")).select(
+        F.lit("total").alias("level"),
+        F.lit(None).cast("string").alias("state"),
+        F.lit(None).cast("string").alias("customer_id"),
+        "revenue",
+        "orders",
+    )
+    return levels.unionByName(total)

@@ -296,6 +296,191 @@ FROM (SELECT DISTINCT * FROM audit_records)
 WHERE input_rows <> output_rows + rejected_rows"""
 
 
+LINE_REVENUE_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT order_id, quantity, unit_price, quantity * unit_price AS revenue FROM s_valid"""
+
+VALID_COMPLEMENT_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT file_id, line_no, order_id FROM s_kept s
+WHERE order_id IS NOT NULL AND {_date('order_date')} IS NOT NULL
+  AND {_num('quantity')} > 0 AND {_num('unit_price')} > 0
+  AND EXISTS (SELECT 1 FROM c_valid c WHERE c.customer_id = s.customer_id)
+  AND EXISTS (SELECT 1 FROM p_valid p WHERE p.product_id = s.product_id)"""
+
+KPI_TOTAL_REVENUE_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT round(coalesce(sum(revenue), 0), 2)::DOUBLE AS total_revenue FROM fact"""
+
+KPI_TOTAL_ORDERS_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT count(DISTINCT order_id)::BIGINT AS total_orders FROM fact"""
+
+KPI_REJECTED_ROWS_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT sum(input_rows - output_rows)::BIGINT AS rejected_rows FROM counts"""
+
+REJECT_RATE_GATE_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT dataset, input_rows::BIGINT AS input_rows, (kept_rows - output_rows)::BIGINT AS invalid_rows,
+       CASE WHEN input_rows > 0 THEN 100.0 * (kept_rows - output_rows) / input_rows END::DOUBLE AS invalid_pct,
+       coalesce(100.0 * (kept_rows - output_rows) / nullif(input_rows, 0) <= 10, true) AS passed
+FROM counts"""
+
+REVENUE_ROLLUP_STATE_CUSTOMER_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT CASE grouping(state, customer_id) WHEN 0 THEN 'customer' WHEN 1 THEN 'state' ELSE 'total' END AS level,
+       state, customer_id, sum(revenue)::DECIMAL(38,8) AS revenue, count(DISTINCT order_id)::BIGINT AS orders
+FROM fact GROUP BY ROLLUP (state, customer_id)"""
+
+CONFLICTING_DUPLICATES_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT order_id, count(*)::BIGINT AS copies,
+       count(DISTINCT to_json([order_date, customer_id, product_id, quantity, unit_price])::VARCHAR)::BIGINT AS variants
+FROM s_in GROUP BY order_id
+HAVING count(DISTINCT to_json([order_date, customer_id, product_id, quantity, unit_price])::VARCHAR) > 1"""
+
+LATE_ARRIVING_SALES_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT s.order_id, v.order_date, s.file_id, s.landed_at, (CAST(s.landed_at AS DATE) - v.order_date)::INTEGER AS days_late
+FROM s_kept s JOIN s_valid v USING (order_id)
+WHERE (CAST(s.landed_at AS DATE) - v.order_date) > 7"""
+
+SPLIT_SUMMARY_FOR_RULES = f"""WITH {STRICT_SILVER_CTES}, {LENIENT_CTES.strip()},
+pairs AS (
+  SELECT 'customers' AS dataset, s.k AS sk, l.k AS lk FROM (SELECT DISTINCT customer_id AS k FROM c_valid) s
+    FULL JOIN (SELECT DISTINCT customer_id AS k FROM l_customers WHERE customer_id IS NOT NULL) l ON s.k = l.k
+  UNION ALL SELECT 'products', s.k, l.k FROM (SELECT DISTINCT product_id AS k FROM p_valid) s
+    FULL JOIN (SELECT DISTINCT product_id AS k FROM l_products WHERE product_id IS NOT NULL) l ON s.k = l.k
+  UNION ALL SELECT 'sales', s.k, l.k FROM (SELECT DISTINCT order_id AS k FROM s_valid) s
+    FULL JOIN (SELECT DISTINCT order_id AS k FROM l_sales WHERE order_id IS NOT NULL) l ON s.k = l.k
+)
+SELECT dataset, count(*) FILTER (WHERE sk IS NOT NULL AND lk IS NOT NULL)::BIGINT AS both,
+       count(*) FILTER (WHERE lk IS NULL)::BIGINT AS strict_only, count(*) FILTER (WHERE sk IS NULL)::BIGINT AS lenient_only
+FROM pairs GROUP BY dataset"""
+
+FK_SEMI_JOIN_SQL = f"""WITH {LENIENT_CTES}
+SELECT file_id, line_no, order_id FROM ls
+WHERE customer_id IN (SELECT customer_id FROM l_customers) AND product_id IN (SELECT product_id FROM l_products)"""
+
+CHECK_NOT_NULL_SQL = f"""WITH {LENIENT_CTES}
+SELECT 'customers' AS dataset, 'not_null' AS check_name, count(*) FILTER (WHERE customer_id IS NULL OR customer_name IS NULL OR email IS NULL) = 0 AS passed,
+       count(*) FILTER (WHERE customer_id IS NULL OR customer_name IS NULL OR email IS NULL)::BIGINT AS failed_rows,
+       'columns=[''customer_id'', ''customer_name'', ''email'']' AS details FROM lc"""
+
+CHECK_UNIQUE_SQL = f"""WITH raw AS ({_feed('sale_feed', SALE_COLS)}),
+per_key AS (SELECT count(*) AS n FROM raw GROUP BY order_id HAVING count(*) > 1)
+SELECT 'sales' AS dataset, 'unique' AS check_name, coalesce(sum(n), 0) = 0 AS passed,
+       coalesce(sum(n), 0)::BIGINT AS failed_rows, 'columns=[''order_id'']' AS details FROM per_key"""
+
+CHECK_POSITIVE_SQL = f"""WITH {LENIENT_CTES}
+SELECT 'sales' AS dataset, 'positive' AS check_name, count(*) FILTER (WHERE {_num('quantity')} <= 0) = 0 AS passed,
+       count(*) FILTER (WHERE {_num('quantity')} <= 0)::BIGINT AS failed_rows, 'column=quantity' AS details FROM ls"""
+
+CHECK_REFERENTIAL_SQL = f"""WITH {LENIENT_CTES},
+orphans AS (SELECT 1 FROM ls s WHERE NOT EXISTS (SELECT 1 FROM lc c WHERE c.customer_id IS NOT DISTINCT FROM s.customer_id))
+SELECT 'sales' AS dataset, 'referential_integrity' AS check_name, count(*) = 0 AS passed, count(*)::BIGINT AS failed_rows,
+       'customer_id->customer_id' AS details FROM orphans"""
+
+FAILED_CHECK_COUNT_SQL = f"""WITH report AS ({QUALITY_REPORT_SQL.replace("WITH ", "WITH ", 1)})
+SELECT count(*) FILTER (WHERE NOT passed)::BIGINT AS failed_checks FROM report"""
+
+NULL_RATE_GATE_SQL = f"""WITH {LENIENT_CTES},
+typed_c AS (SELECT customer_id, customer_name, email, state, {_date('signup_date')} AS signup_date FROM lc),
+typed_p AS (SELECT product_id, product_name, category, {_num('unit_price')} AS unit_price FROM lp),
+typed_s AS (SELECT order_id, {_date('order_date')} AS order_date, customer_id, product_id,
+                   {_num('quantity')} AS quantity, {_num('unit_price')} AS unit_price FROM ls),
+nulls AS (
+  {" UNION ALL ".join(f"SELECT 'customers' AS dataset, '{c}' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM typed_c" if i == 0 else f"SELECT 'customers', '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL) FROM typed_c" for i, c in enumerate(CUSTOMER_COLS))}
+  UNION ALL {" UNION ALL ".join(f"SELECT 'products', '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL) FROM typed_p" for c in PRODUCT_COLS)}
+  UNION ALL {" UNION ALL ".join(f"SELECT 'sales', '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL) FROM typed_s" for c in SALE_COLS)}
+)
+SELECT dataset, column_name, total_rows::BIGINT AS total_rows, null_rows::BIGINT AS null_rows,
+       CASE WHEN total_rows > 0 THEN 100.0 * null_rows / total_rows END::DOUBLE AS null_pct,
+       coalesce(100.0 * null_rows / nullif(total_rows, 0) <= 5, true) AS passed
+FROM nulls"""
+
+KPI_AVERAGE_ORDER_VALUE_SQL = f"""WITH {LENIENT_CTES},
+per_order AS (SELECT order_id, sum(revenue) AS revenue FROM l_fact WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT round(avg(revenue), 2)::DOUBLE AS average_order_value FROM per_order"""
+
+FULL_REFRESH_INGEST_SQL = f"""SELECT r.*, 'lenient-0000000000' AS _batch_id, TIMESTAMP '2026-08-01 00:00:00' AS _ingested_at_utc,
+       regexp_extract(f.file_name, '[^/]*$') AS _source_file
+FROM ({_feed('sale_feed', SALE_COLS)}) r JOIN landing_files f USING (file_id)"""
+
+BRONZE_LINEAGE_SQL = """SELECT r.file_id, r.line_no, r.order_id, r.order_date, r.customer_id, r.product_id, r.quantity, r.unit_price,
+       'batch-0000000000' AS _batch_id, TIMESTAMP '2026-08-01 00:00:00' AS _ingested_at_utc,
+       regexp_extract(f.file_name, '[^/]*$') AS _source_file
+FROM sale_feed r JOIN landing_files f USING (file_id)"""
+
+DEAD_LETTER_BATCH_SQL = f"""WITH {FILE_OUTCOMES_CTES}
+SELECT file_id, dataset,
+       CASE WHEN len(missing) > 0
+            THEN ['missing_columns=[' || array_to_string(list_transform(missing, lambda x: '''' || x || ''''), ', ') || ']']
+            ELSE ['null_primary_key'] END AS errors,
+       row_count::BIGINT AS row_count
+FROM verdicts WHERE NOT passes"""
+
+STAGE_METRICS_SQL = """WITH a AS (SELECT DISTINCT * FROM audit_records),
+d AS (SELECT *, epoch_us(completed_at) - epoch_us(started_at) AS us FROM a)
+SELECT dataset, stage, count(*)::BIGINT AS records, sum(output_rows)::BIGINT AS rows_processed,
+       sum(rejected_rows)::BIGINT AS rows_rejected,
+       [count(*) FILTER (WHERE us <= 5000), count(*) FILTER (WHERE us <= 10000), count(*) FILTER (WHERE us <= 25000),
+        count(*) FILTER (WHERE us <= 50000), count(*) FILTER (WHERE us <= 75000), count(*) FILTER (WHERE us <= 100000),
+        count(*) FILTER (WHERE us <= 250000), count(*) FILTER (WHERE us <= 500000), count(*) FILTER (WHERE us <= 750000),
+        count(*) FILTER (WHERE us <= 1000000), count(*) FILTER (WHERE us <= 2500000), count(*) FILTER (WHERE us <= 5000000),
+        count(*) FILTER (WHERE us <= 7500000), count(*) FILTER (WHERE us <= 10000000), count(us)]::BIGINT[] AS duration_buckets
+FROM d GROUP BY dataset, stage"""
+
+AUDIT_RUN_SUMMARY_SQL = """WITH a AS (SELECT DISTINCT * FROM audit_records)
+SELECT batch_id, min(pipeline_name) AS pipeline_name, min(started_at) AS started_at, max(completed_at) AS completed_at,
+       count(*)::BIGINT AS records, count(*) FILTER (WHERE stage = 'bronze' AND status = 'SKIPPED')::BIGINT AS skipped_datasets,
+       bool_or(status = 'FAILED') AS failed,
+       count(DISTINCT CASE WHEN stage = 'silver' AND dataset IN ('customers', 'products', 'sales') THEN dataset END) = 3 AS complete
+FROM a GROUP BY batch_id"""
+
+_TS_TEXT = "'[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)'"
+
+
+def _ts(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, {_TS_TEXT}) "
+        f"THEN try_strptime(replace(replace({col}, 'T', ' '), 'Z', ''), '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+SCD2_NORMALIZE_SQL = f"""SELECT customer_id, customer_name, email, state, {_date('signup_date')} AS signup_date,
+       {_ts('effective_from')} AS effective_from, {_ts('effective_to')} AS effective_to,
+       coalesce(lower(is_current) IN ('true', '1'), false) AS is_current
+FROM (SELECT DISTINCT * FROM customer_versions)"""
+
+SCD2_CLASSIFY_CHANGES_SQL = f"""WITH {STRICT_SILVER_CTES},
+cur AS (SELECT * FROM ({SCD2_NORMALIZE_SQL}) WHERE is_current)
+SELECT coalesce(c.customer_id, i.customer_id) AS customer_id,
+       CASE WHEN c.customer_id IS NULL THEN 'new' WHEN i.customer_id IS NULL THEN 'absent'
+            WHEN c.customer_name IS DISTINCT FROM i.customer_name OR c.email IS DISTINCT FROM i.email
+              OR c.state IS DISTINCT FROM i.state THEN 'changed' ELSE 'unchanged' END AS change
+FROM cur c FULL JOIN c_valid i ON c.customer_id = i.customer_id"""
+
+SCD2_INITIAL_LOAD_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT *, TIMESTAMP '2026-08-01 00:00:00' AS effective_from, NULL::TIMESTAMP AS effective_to, true AS is_current FROM c_valid"""
+
+SCD2_ADOPT_SNAPSHOT_SQL = f"""WITH {LENIENT_CTES}
+SELECT *, TIMESTAMP '2026-08-01 00:00:00' AS effective_from, NULL::TIMESTAMP AS effective_to, true AS is_current FROM l_customers"""
+
+UNION_BY_NAME_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT * FROM ({SCD2_NORMALIZE_SQL})
+UNION ALL SELECT *, NULL::TIMESTAMP, NULL::TIMESTAMP, NULL::BOOLEAN FROM c_valid"""
+
+SCD2_MERGE_SQL = f"""WITH {STRICT_SILVER_CTES},
+stored AS ({SCD2_NORMALIZE_SQL}),
+cur AS (SELECT * FROM stored WHERE is_current),
+pairs AS (
+  SELECT c.customer_id AS s_id, c.customer_name AS s_name, c.email AS s_email, c.state AS s_state, c.signup_date AS s_signup,
+         c.effective_from AS s_from, c.effective_to AS s_to, i.*,
+         CASE WHEN c.customer_id IS NULL THEN 'new' WHEN i.customer_id IS NULL THEN 'absent'
+              WHEN c.customer_name IS DISTINCT FROM i.customer_name OR c.email IS DISTINCT FROM i.email
+                OR c.state IS DISTINCT FROM i.state THEN 'changed' ELSE 'unchanged' END AS change
+  FROM cur c FULL JOIN c_valid i ON c.customer_id = i.customer_id
+)
+SELECT * FROM stored WHERE NOT is_current
+UNION ALL SELECT s_id, s_name, s_email, s_state, s_signup, s_from, s_to, true FROM pairs WHERE change IN ('absent', 'unchanged')
+UNION ALL SELECT s_id, s_name, s_email, s_state, s_signup, s_from, TIMESTAMP '2026-08-01 00:00:00', false FROM pairs WHERE change = 'changed'
+UNION ALL SELECT customer_id, customer_name, email, state, signup_date, TIMESTAMP '2026-08-01 00:00:00', NULL::TIMESTAMP, true
+  FROM pairs WHERE change IN ('new', 'changed')"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by result-table name."""
     return {
@@ -323,4 +508,33 @@ def reference_sql() -> dict[str, str]:
         "coerce_dates": COERCE_DATES_SQL,
         "coerce_numbers": COERCE_NUMBERS_SQL,
         "audit_reconciliation_check": AUDIT_RECONCILIATION_CHECK_SQL,
+        "line_revenue": LINE_REVENUE_SQL,
+        "valid_complement": VALID_COMPLEMENT_SQL,
+        "kpi_total_revenue": KPI_TOTAL_REVENUE_SQL,
+        "kpi_total_orders": KPI_TOTAL_ORDERS_SQL,
+        "kpi_rejected_rows": KPI_REJECTED_ROWS_SQL,
+        "reject_rate_gate": REJECT_RATE_GATE_SQL,
+        "revenue_rollup_state_customer": REVENUE_ROLLUP_STATE_CUSTOMER_SQL,
+        "conflicting_duplicates": CONFLICTING_DUPLICATES_SQL,
+        "late_arriving_sales": LATE_ARRIVING_SALES_SQL,
+        "rule_set_comparison": SPLIT_SUMMARY_FOR_RULES,
+        "fk_semi_join": FK_SEMI_JOIN_SQL,
+        "check_not_null": CHECK_NOT_NULL_SQL,
+        "check_unique": CHECK_UNIQUE_SQL,
+        "check_positive": CHECK_POSITIVE_SQL,
+        "check_referential": CHECK_REFERENTIAL_SQL,
+        "failed_check_count": FAILED_CHECK_COUNT_SQL,
+        "null_rate_gate": NULL_RATE_GATE_SQL,
+        "kpi_average_order_value": KPI_AVERAGE_ORDER_VALUE_SQL,
+        "full_refresh_ingest": FULL_REFRESH_INGEST_SQL,
+        "bronze_lineage": BRONZE_LINEAGE_SQL,
+        "dead_letter_batch": DEAD_LETTER_BATCH_SQL,
+        "stage_metrics": STAGE_METRICS_SQL,
+        "audit_run_summary": AUDIT_RUN_SUMMARY_SQL,
+        "scd2_normalize": SCD2_NORMALIZE_SQL,
+        "scd2_classify_changes": SCD2_CLASSIFY_CHANGES_SQL,
+        "scd2_initial_load": SCD2_INITIAL_LOAD_SQL,
+        "scd2_adopt_snapshot": SCD2_ADOPT_SNAPSHOT_SQL,
+        "union_by_name": UNION_BY_NAME_SQL,
+        "scd2_merge": SCD2_MERGE_SQL,
     }
