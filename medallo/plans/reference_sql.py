@@ -481,6 +481,103 @@ UNION ALL SELECT customer_id, customer_name, email, state, signup_date, TIMESTAM
   FROM pairs WHERE change IN ('new', 'changed')"""
 
 
+SCD2_CURRENT_VIEW_SQL = f"""SELECT customer_id, customer_name, state FROM ({SCD2_MERGE_SQL}) WHERE is_current"""
+
+_LINEAGE = "'batch-0000000000-f' || file_id::VARCHAR AS _batch_id, TIMESTAMP '2026-08-01 00:00:00' AS _ingested_at_utc"
+
+PROJECT_DIMENSIONS_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT product_id, product_name, category, {_num('unit_price')} AS unit_price, {_LINEAGE}
+FROM p_kept WHERE product_id IS NOT NULL AND {_num('unit_price')} > 0"""
+
+FACT_SALES_SQL = f"""WITH {STRICT_SILVER_CTES}
+SELECT f.order_id, f.order_date, f.customer_id, f.product_id, f.quantity, f.unit_price,
+       'batch-0000000000-f' || k.file_id::VARCHAR AS _batch_id, TIMESTAMP '2026-08-01 00:00:00' AS _ingested_at_utc,
+       f.customer_name, f.state, f.product_name, f.category, f.revenue
+FROM fact f JOIN s_kept k USING (order_id)"""
+
+SILVER_CDC_MERGE_SQL = f"""WITH {STRICT_SILVER_CTES},
+s_last AS (
+  SELECT * FROM s_in QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, file_id DESC, line_no DESC) = 1
+)
+SELECT order_id, {_date('order_date')} AS order_date, customer_id, product_id,
+       {_num('quantity')} AS quantity, {_num('unit_price')} AS unit_price
+FROM s_last s
+WHERE order_id IS NOT NULL AND {_date('order_date')} IS NOT NULL
+  AND {_num('quantity')} > 0 AND {_num('unit_price')} > 0
+  AND EXISTS (SELECT 1 FROM c_valid c WHERE c.customer_id = s.customer_id)
+  AND EXISTS (SELECT 1 FROM p_valid p WHERE p.product_id = s.product_id)"""
+
+# Customer history over dated snapshots: per UTC landing date, the first row per
+# key of that day's passing customer files, valid rows only; a new version opens
+# on a key's first appearance and whenever a tracked value differs from the key's
+# previous appearance.
+SNAPSHOT_ONLY_CTES = f"""
+day_files AS (
+  SELECT file_id, landed_at, CAST(landed_at AS DATE) AS snapshot_date FROM verdicts WHERE dataset = 'customers' AND passes
+),
+day_t AS (
+  SELECT CAST(landed_at AS DATE) AS snapshot_date, min(landed_at) AS t FROM landing_files WHERE dataset = 'customers' GROUP BY 1
+),
+day_rows AS (
+  SELECT r.*, d.landed_at, d.snapshot_date FROM ({_feed('customer_feed', CUSTOMER_COLS)}) r JOIN day_files d USING (file_id)
+  QUALIFY row_number() OVER (PARTITION BY d.snapshot_date, r.customer_id ORDER BY d.landed_at, r.file_id, r.line_no) = 1
+),
+snap AS (
+  SELECT r.snapshot_date, t.t, customer_id, customer_name, email, state, {_date('signup_date')} AS signup_date
+  FROM day_rows r JOIN day_t t USING (snapshot_date)
+  WHERE customer_id IS NOT NULL AND email IS NOT NULL AND {_date('signup_date')} IS NOT NULL
+),
+labelled AS (
+  SELECT *,
+    CASE WHEN lag(t) OVER w IS NULL THEN 'new'
+         WHEN customer_name IS DISTINCT FROM lag(customer_name) OVER w OR email IS DISTINCT FROM lag(email) OVER w
+           OR state IS DISTINCT FROM lag(state) OVER w THEN 'changed'
+         ELSE 'unchanged' END AS change
+  FROM snap WINDOW w AS (PARTITION BY customer_id ORDER BY t)
+),
+versions AS (
+  SELECT customer_id, customer_name, email, state, signup_date, t AS effective_from,
+         lead(t) OVER (PARTITION BY customer_id ORDER BY t) AS effective_to
+  FROM labelled WHERE change <> 'unchanged'
+)"""
+SNAPSHOT_CTES = f"{FILE_OUTCOMES_CTES},{SNAPSHOT_ONLY_CTES}"
+
+SCD2_HISTORY_BUILD_SQL = f"""WITH {SNAPSHOT_CTES}
+SELECT *, effective_to IS NULL AS is_current FROM versions"""
+
+SCD2_CHANGE_SUMMARY_SQL = f"""WITH {SNAPSHOT_CTES},
+per_day AS (
+  SELECT d.snapshot_date,
+         count(l.customer_id) FILTER (WHERE l.change = 'new') AS new_keys,
+         count(l.customer_id) FILTER (WHERE l.change = 'changed') AS changed_keys,
+         count(l.customer_id) FILTER (WHERE l.change = 'unchanged') AS unchanged_keys
+  FROM day_t d LEFT JOIN labelled l USING (snapshot_date) GROUP BY d.snapshot_date
+)
+SELECT snapshot_date, new_keys::BIGINT AS new_keys, changed_keys::BIGINT AS changed_keys, unchanged_keys::BIGINT AS unchanged_keys,
+       (coalesce(sum(new_keys) OVER (ORDER BY snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+        - changed_keys - unchanged_keys)::BIGINT AS absent_keys
+FROM per_day"""
+
+FACT_SALES_AS_OF_VERSION_SQL = f"""WITH {STRICT_SILVER_CTES},{SNAPSHOT_ONLY_CTES}
+SELECT s.order_id, s.order_date, s.customer_id, v.customer_name, v.state, v.effective_from AS version_from
+FROM s_valid s LEFT JOIN versions v ON v.customer_id = s.customer_id
+  AND v.effective_from <= CAST(s.order_date AS TIMESTAMP)
+  AND (v.effective_to IS NULL OR CAST(s.order_date AS TIMESTAMP) < v.effective_to)"""
+
+SALES_LOST_TO_PARENT_REJECTS_SQL = f"""WITH {STRICT_SILVER_CTES},
+c_bad AS (SELECT customer_id FROM c_kept WHERE customer_id NOT IN (SELECT customer_id FROM c_valid)),
+p_bad AS (SELECT product_id FROM p_kept WHERE product_id NOT IN (SELECT product_id FROM p_valid)),
+own_ok AS (
+  SELECT * FROM s_kept WHERE order_id IS NOT NULL AND {_date('order_date')} IS NOT NULL
+    AND {_num('quantity')} > 0 AND {_num('unit_price')} > 0
+)
+SELECT order_id, customer_id, product_id,
+       customer_id IN (SELECT customer_id FROM c_bad) AS lost_customer,
+       product_id IN (SELECT product_id FROM p_bad) AS lost_product
+FROM own_ok
+WHERE customer_id IN (SELECT customer_id FROM c_bad) OR product_id IN (SELECT product_id FROM p_bad)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by result-table name."""
     return {
@@ -537,4 +634,12 @@ def reference_sql() -> dict[str, str]:
         "scd2_adopt_snapshot": SCD2_ADOPT_SNAPSHOT_SQL,
         "union_by_name": UNION_BY_NAME_SQL,
         "scd2_merge": SCD2_MERGE_SQL,
+        "scd2_current_view": SCD2_CURRENT_VIEW_SQL,
+        "project_dimensions": PROJECT_DIMENSIONS_SQL,
+        "fact_sales": FACT_SALES_SQL,
+        "silver_cdc_merge": SILVER_CDC_MERGE_SQL,
+        "scd2_history_build": SCD2_HISTORY_BUILD_SQL,
+        "scd2_change_summary": SCD2_CHANGE_SUMMARY_SQL,
+        "sales_lost_to_parent_rejects": SALES_LOST_TO_PARENT_REJECTS_SQL,
+        "fact_sales_as_of_version": FACT_SALES_AS_OF_VERSION_SQL,
     }
