@@ -294,7 +294,9 @@ class StrictJob:
         manifest = read_manifest(self.spark, self.state)
 
         def rows(d: Dataset) -> DataFrame:
-            return read_bronze(self.spark, self.state, d, strict_input_entries(manifest, d))
+            # One compact copy of the strict input per run: later steps (kept rows,
+            # duplicates, counts) read it instead of listing every bronze batch again.
+            return self._cut(read_bronze(self.spark, self.state, d, strict_input_entries(manifest, d)), f"input_{d.name}")
 
         started = datetime.now(timezone.utc)
         c = self._materialize(cleanse.split_customers(rows(CUSTOMERS)))
