@@ -3,9 +3,11 @@
 A file's content is its header plus its data values in line order. Rather than
 hash a file as one byte stream (one task per file, however large), every row is
 hashed on its own together with its line number, and the row hashes are summed
-per file in four independent 64-bit lanes. The sums are exact decimals, so the
-combination is order-free and runs as a partial aggregate: a file holding a
-third of all rows is still spread over many tasks. Because line numbers are
+per file in four independent 64-bit lanes. Each lane is summed as two 32-bit
+halves in plain longs, which is exact for files of up to 2^31 lines and keeps
+the sum in primitive, code-generated arithmetic. The combination is order-free
+and runs as a partial aggregate: a file holding a third of all rows is still
+spread over many tasks. Because line numbers are
 part of each row hash, two files agree exactly when their headers, row counts
 and numbered rows agree, which is equality of content. The four sums, the row
 count and the header are finally digested with SHA-256.
@@ -34,7 +36,11 @@ def file_profiles(landing: Landing, dataset: Dataset, files: DataFrame | None =
     """Per file of ``dataset``: row count, rows with a null key, and the content lane sums."""
     text = _row_text(dataset)
     key_missing = null_if_missing(dataset.key).isNull()
-    lanes = [F.sum(F.xxhash64(F.lit(i), F.col("_t")).cast("decimal(20,0)")).alias(f"_h{i}") for i in range(_LANES)]
+    lanes = []
+    for i in range(_LANES):
+        h = F.xxhash64(F.lit(i), F.col("_t"))
+        lanes.append(F.sum(F.shiftrightunsigned(h, 32)).alias(f"_h{i}_hi"))
+        lanes.append(F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"_h{i}_lo"))
     rows = landing.raw(dataset)
     if files is not None:
         rows = rows.join(files.select("file_id"), "file_id", "left_semi")
@@ -60,9 +66,9 @@ def file_checks(landing: Landing, files: DataFrame | None = None) -> DataFrame:
     for d in DATASETS:
         p = file_profiles(landing, d, subset)
         profiles = p if profiles is None else profiles.unionByName(p)
-    zero = F.lit(0).cast("decimal(30,0)")
+    lane_cols = [f"_h{i}_{half}" for i in range(_LANES) for half in ("hi", "lo")]
     fp_parts = [F.to_json("header"), F.col("row_count").cast("string")]
-    fp_parts += [F.coalesce(F.col(f"_h{i}"), zero).cast("string") for i in range(_LANES)]
+    fp_parts += [F.coalesce(F.col(c), F.lit(0)).cast("string") for c in lane_cols]
     missing = missing_columns(F.col("dataset"), F.col("header"))
     checked = (
         files.join(profiles, "file_id", "left")
@@ -75,7 +81,7 @@ def file_checks(landing: Landing, files: DataFrame | None = None) -> DataFrame:
     return (
         checked.withColumn("errors", errors)
         .withColumn("passes", F.size("errors") == 0)
-        .drop(*[f"_h{i}" for i in range(_LANES)])
+        .drop(*lane_cols)
     )
 
 
