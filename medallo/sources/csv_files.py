@@ -11,9 +11,13 @@ spellings, as null; nothing else is changed (no trimming, case kept).
 A record with more fields than its file's header fails the whole file: the
 file's rows are left out and the file is listed by :func:`overlong_files`.
 
-Files are read with ``multiLine`` so quoted line breaks stay inside a value;
-each file is then one task, as for any CSV reader that honours them. Physical
-line numbers count those embedded breaks: the header is line 1.
+By default files are read with ``multiLine`` so quoted line breaks stay inside
+a value; each file is then one task, as for any CSV reader that honours them,
+and physical line numbers count those embedded breaks. With
+``multiline=False`` (files known to hold no quoted line breaks) files are split
+across tasks: each split's rows are numbered from the split's first row, and
+the per-split row counts (one small row per split) are summed in file order to
+give every row its line. The header is line 1.
 """
 
 from __future__ import annotations
@@ -26,12 +30,12 @@ from medallo.functions import null_if_missing
 _NO_NULL = "\u0000"  # never present in the text, so only absent fields read as null
 
 
-def _positional(spark: SparkSession, folder: str, width: int) -> DataFrame:
+def _positional(spark: SparkSession, folder: str, width: int, multiline: bool) -> DataFrame:
     schema = ", ".join(f"_c{i} string" for i in range(width))
     return (
         spark.read.schema(schema)
         .option("header", False)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", _NO_NULL)
@@ -40,30 +44,62 @@ def _positional(spark: SparkSession, folder: str, width: int) -> DataFrame:
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
         .csv(folder)
-        .select("*", F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_seq"))
+        .select(
+            "*",
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq"),
+        )
     )
 
 
-def read_csv_files(spark: SparkSession, folder: str, files: DataFrame, columns: tuple[str, ...], max_width: int = 32):
+def _split_lines(rows: DataFrame) -> DataFrame:
+    """Line numbers for rows read from splits: offset of the split in its file plus position in it.
+
+    Rows of one split are contiguous within a task and numbered consecutively by
+    ``monotonically_increasing_id``, so the position is ``_seq`` minus the split's
+    first ``_seq``; the offset is the row count of the file's earlier splits.
+    """
+    splits = rows.groupBy("file_id", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    by_block = Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(by_block), F.lit(0)))
+    numbered = rows.join(splits.select("file_id", "_block", "_first", "_offset"), ["file_id", "_block"])
+    line = F.col("_offset") + F.col("_seq") - F.col("_first") + 1
+    return numbered.withColumn("_start", line).withColumn("_rank", line)
+
+
+def read_csv_files(
+    spark: SparkSession,
+    folder: str,
+    files: DataFrame,
+    columns: tuple[str, ...],
+    max_width: int = 32,
+    multiline: bool = True,
+):
     """Rows of the CSV files under ``folder`` as text columns bound by header name.
 
     ``files`` maps ``file_id`` to ``file_name``, the path relative to ``folder``.
     Returns ``(rows, overlong)``: rows with ``file_id``, ``line_no`` and
     ``columns``; and the ids of files holding a record wider than their header.
     """
-    raw = _positional(spark, folder, max_width + 1)
+    raw = _positional(spark, folder, max_width + 1, multiline)
     fields = F.array(*[F.col(f"_c{i}") for i in range(max_width + 1)])
     prefix = folder.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
     rel = F.substring(F.col("_path"), F.locate(prefix, F.col("_path")) + F.length(F.lit(prefix)), 1 << 30)
     ids = files.select("file_id", F.col("file_name").alias("_rel"))
-    rows = raw.select(fields.alias("_f"), rel.alias("_rel"), "_seq").join(ids, "_rel")
-    by_file = Window.partitionBy("file_id").orderBy("_seq")
-    breaks = F.aggregate(
-        F.transform(F.col("_f"), lambda v: F.coalesce(F.size(F.split(v, "\n")) - 1, F.lit(0))), F.lit(0), lambda a, b: a + b
-    )
-    numbered = rows.withColumn("_rank", F.row_number().over(by_file)).withColumn(
-        "_start", F.coalesce(F.sum(1 + breaks).over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
-    )
+    rows = raw.select(fields.alias("_f"), rel.alias("_rel"), "_block", "_seq").join(ids, "_rel")
+    if multiline:
+        by_file = Window.partitionBy("file_id").orderBy("_seq")
+        breaks = F.aggregate(
+            F.transform(F.col("_f"), lambda v: F.coalesce(F.size(F.split(v, "\n")) - 1, F.lit(0))),
+            F.lit(0),
+            lambda a, b: a + b,
+        )
+        numbered = rows.withColumn("_rank", F.row_number().over(by_file)).withColumn(
+            "_start", F.coalesce(F.sum(1 + breaks).over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
+        )
+    else:
+        numbered = _split_lines(rows)
     header = numbered.where(F.col("_rank") == 1).select(
         "file_id", F.filter("_f", lambda x: x.isNotNull()).alias("_header")
     )
