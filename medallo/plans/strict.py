@@ -23,6 +23,7 @@ from medallo.operators.cleanse import REASONS, StrictSplit
 from medallo.operators.dedup import keep_first
 from medallo.retail import CUSTOMERS, PRODUCTS, SALES, Dataset
 from medallo.sources.fingerprint import file_checks, file_outcomes, last_ingested_per_feed
+from medallo.session import cut_lineage
 from medallo.sources.landing import Landing
 
 DEFAULT_RUN_ID = "batch-0000000000"
@@ -124,7 +125,13 @@ class StrictPlan:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return file_outcomes(self.checks)
+        """File outcomes, cut from their lineage once (one small row per file).
+
+        Every branch of the plan (snapshot inputs, sales input, diagnostics) uses
+        them; the eager checkpoint in the session's checkpoint folder computes the
+        fingerprints once and gives the planner a measured, small table.
+        """
+        return cut_lineage(file_outcomes(self.checks))
 
     @cached_property
     def latest_ingested(self) -> DataFrame:

@@ -50,6 +50,21 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df):
+    """Materialize ``df`` with an eager checkpoint in the session's checkpoint folder.
+
+    The folder comes from the context or, failing that, from ``spark.checkpoint.dir``;
+    with neither set the frame is returned as it is (still correct, only recomputed).
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the scratch root for one job's state."""
     return f"{scratch_root(spark)}/medallo-{label}-{uuid.uuid4().hex[:12]}"
