@@ -214,7 +214,11 @@ class StrictJob:
         """Quarantine failing files whole, audit each as FAILED, and log them (no manifest entry)."""
         started = datetime.now(timezone.utc)
         failed = outcomes.where(F.col("outcome") == "FAILED")
+        # One small lookup: which datasets have failing files at all (at most three rows).
+        failing = {r["dataset"] for r in failed.select("dataset").distinct().collect()}
         for d in DATASETS:
+            if d.name not in failing:
+                continue
             ids = failed.where(F.col("dataset") == d.name).select("file_id")
             append(self.landing.raw(d).join(ids, "file_id", "left_semi"), self.layout.dead_letter(d), ["file_id"])
         details = F.to_json(F.create_map(F.lit("file_id"), F.col("file_id").cast("string"),
