@@ -149,13 +149,25 @@ class StrictPlan:
         rows = self.landing.rows(dataset, self.input_files(dataset))
         return stamp(rows, file_batch_id(self.run_id), self.run_time) if lineage else rows
 
+    @cached_property
+    def customers_split(self) -> StrictSplit:
+        return cleanse.split_customers(self.input_rows(CUSTOMERS))
+
+    @cached_property
+    def products_split(self) -> StrictSplit:
+        return cleanse.split_products(self.input_rows(PRODUCTS))
+
+    @cached_property
+    def sales_split(self) -> StrictSplit:
+        return cleanse.split_sales(self.input_rows(SALES), self.customers_split, self.products_split)
+
     @cached_property
     def silver(self) -> StrictSilver:
-        return strict_silver(self.input_rows(CUSTOMERS), self.input_rows(PRODUCTS), self.input_rows(SALES))
+        return StrictSilver(self.customers_split, self.products_split, self.sales_split)
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return scd.initial_load(self.silver.customers.valid, self.run_time)
+        return scd.initial_load(self.customers_split.valid, self.run_time)
 
     @cached_property
     def gold(self) -> StrictGold:

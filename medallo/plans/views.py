@@ -117,11 +117,11 @@ def coerce_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _strict(spark, root).silver.customers.valid.select(*CUSTOMERS.columns)
+    return _strict(spark, root).customers_split.valid.select(*CUSTOMERS.columns)
 
 
 def split_products(spark: SparkSession, root: str) -> DataFrame:
-    return _strict(spark, root).silver.products.valid.select(*PRODUCTS.columns)
+    return _strict(spark, root).products_split.valid.select(*PRODUCTS.columns)
 
 
 def split_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +270,7 @@ def scd2_normalize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_initial_load(spark: SparkSession, root: str) -> DataFrame:
-    incoming = _strict(spark, root).silver.customers.valid
+    incoming = _strict(spark, root).customers_split.valid
     return scd.initial_load(incoming, SCD_EFFECTIVE_TIME)
 
 
@@ -279,12 +279,12 @@ def scd2_adopt_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_classify_changes(spark: SparkSession, root: str) -> DataFrame:
-    incoming = _strict(spark, root).silver.customers.valid
+    incoming = _strict(spark, root).customers_split.valid
     return scd.classify_changes(_stored_versions(spark, root), incoming)
 
 
 def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
-    incoming = _strict(spark, root).silver.customers.valid.select(*CUSTOMERS.columns)
+    incoming = _strict(spark, root).customers_split.valid.select(*CUSTOMERS.columns)
     return scd.merge(_stored_versions(spark, root), incoming, SCD_EFFECTIVE_TIME)
 
 
@@ -294,7 +294,7 @@ def scd2_current_view(spark: SparkSession, root: str) -> DataFrame:
 
 def union_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Stored versions stacked with silver customers by column name; gaps are null."""
-    incoming = _strict(spark, root).silver.customers.valid.select(*CUSTOMERS.columns)
+    incoming = _strict(spark, root).customers_split.valid.select(*CUSTOMERS.columns)
     return _stored_versions(spark, root).unionByName(incoming, allowMissingColumns=True)
 
 
