@@ -79,8 +79,7 @@ def _cuts(rows: DataFrame, weights: Sequence[float], max_repeats: float) -> Data
         inside = F.shiftright("place", shift + STEP_BITS) == F.shiftright("from", shift + STEP_BITS)
         bins = own.where(inside).groupBy("source", F.shiftright("place", shift).alias("bin")).agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
         upto = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
-        # The last bin is taken whole if that ends nearer to the target.
-        full = F.col("upto") <= F.col("wanted") + (0 if shift else F.col("words") / 2)
+        full = F.col("upto") <= F.col("wanted")
         done = bins.withColumn("upto", upto).groupBy("source").agg(
             F.coalesce(F.max(F.when(full, F.col("upto"))), F.lit(0)).alias("got"),
             F.coalesce(F.min(F.when(~full, F.col("bin"))), F.max("bin") + 1).alias("next"),
@@ -93,12 +92,17 @@ def _cuts(rows: DataFrame, weights: Sequence[float], max_repeats: float) -> Data
             ),
             "mix-cuts",
         )
-    return cuts
+    # What is left is less than the next document; the one that fits it best fills the gap.
+    rest = rows.alias("r").join(cuts.where("part > 0").withColumnRenamed("source", "of"), F.col("r.source").eqNullSafe(F.col("of"))).where(_place() >= F.col("cut"))
+    best = rest.groupBy("of", "wanted").agg(F.min(F.struct(F.abs(F.col("size") - F.col("wanted")).alias("miss"), "odds")).alias("best"))
+    best = best.where("best.miss < wanted").select("of", F.col("best.odds").alias("extra"))
+    return stored(cuts.join(best, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "mix-cuts")
 
 
 def _with_copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     joined = rows.alias("r").join(cuts.withColumnRenamed("source", "of").alias("c"), F.col("r.source").eqNullSafe(F.col("of")))
-    more = F.when(F.col("part") > 0, (_place() < F.col("cut")).cast("long")).otherwise(0)
+    taken = (_place() < F.col("cut")) | F.coalesce(F.col("odds") == F.col("extra"), F.lit(False))
+    more = F.when(F.col("part") > 0, taken.cast("long")).otherwise(0)
     return joined.withColumn("copies", F.col("copies") + more)
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallo.llm import exact_dedup, mixing, simhash
+from medallo.llm import exact_dedup, language, main_text, mixing, pieces, private_data, repeats, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(parts: int) -> Column:
+    """The part of ``parts`` that a document falls in, by its id; none without an id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document contributes to a mix of the sources weighing 5, 2, 1 in turn."""
     return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
@@ -27,3 +32,59 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of every document."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's subword ids, and the digest of what they decode to."""
+    encoded = pieces.encode(_table(spark, folder, "documents"), decoded=True)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words but for passages that an earlier document has, as counts and a digest."""
+    cleaned = repeats.without_repeats(_table(spark, folder, "documents"), digest=True)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.col("kept").alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside fold 0 of 5."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.learn_toxicity(docs, _table(spark, folder, "labels"), learn_from=_fold(5) != 0)
+    scored = toxicity.score_toxicity(docs, model)
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from those outside fold 2 of 4."""
+    labelled = language.label_languages(_table(spark, folder, "documents"), learn_from=_fold(4) != 2)
+    return labelled.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the plain patterns' spans, and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = private_data.find_spans(docs, private_data.learn_spans(docs))
+    plain = F.filter("spans", lambda s: s["kind"].isin(*private_data.PLAIN))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in private_data.PLAIN]
+    return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of the vectors of one label with a cosine of 0.93 or more."""
+    return vectors.link_vectors(_table(spark, folder, "embeddings")).select("vec_id", "n_links", "component_id", "kept")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract(_table(spark, folder, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
