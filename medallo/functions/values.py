@@ -31,9 +31,9 @@ MISSING_TOKENS = (
 )
 
 # Whole-text shapes accepted by the parsers; anything else is null.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -75,18 +75,18 @@ def _differs(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return out
 
 
-def _pair(current: DataFrame, incoming: DataFrame) -> DataFrame:
+def _pair(current: DataFrame, incoming: DataFrame, base: Sequence[str] = BASE, key: str = SCD_KEY) -> DataFrame:
     """Full outer join of current stored versions (``s_``) and incoming rows (``i_``) by key."""
-    s = current.select(*[F.col(c).alias(f"s_{c}") for c in DIMENSION])
-    i = incoming.select(*[F.col(c).alias(f"i_{c}") for c in BASE])
-    return s.join(i, F.col(f"s_{SCD_KEY}") == F.col(f"i_{SCD_KEY}"), "full_outer")
+    s = current.select(*[F.col(c).alias(f"s_{c}") for c in (*base, *SCD_COLUMNS)])
+    i = incoming.select(*[F.col(c).alias(f"i_{c}") for c in base])
+    return s.join(i, F.col(f"s_{key}") == F.col(f"i_{key}"), "full_outer")
 
 
-def _change(tracked: Sequence[str]) -> Column:
+def _change(tracked: Sequence[str], key: str = SCD_KEY) -> Column:
     differs = _differs([F.col(f"s_{c}") for c in tracked], [F.col(f"i_{c}") for c in tracked])
     return (
-        F.when(F.col(f"s_{SCD_KEY}").isNull(), F.lit("new"))
-        .when(F.col(f"i_{SCD_KEY}").isNull(), F.lit("absent"))
+        F.when(F.col(f"s_{key}").isNull(), F.lit("new"))
+        .when(F.col(f"i_{key}").isNull(), F.lit("absent"))
         .when(differs, F.lit("changed"))
         .otherwise(F.lit("unchanged"))
     )
@@ -104,22 +104,38 @@ def _guard(cond: Column, message: str) -> Column:
     return F.coalesce(F.when(cond, F.raise_error(F.lit(message))), F.lit(True))
 
 
-def merge(stored: DataFrame, incoming: DataFrame, effective_time, tracked: Sequence[str] = SCD_TRACKED) -> DataFrame:
+def _with_columns_of(df: DataFrame, other: DataFrame) -> DataFrame:
+    """``df`` with the columns that only ``other`` has, as nulls."""
+    gaps = {f.name: F.lit(None).cast(f.dataType) for f in other.schema if f.name not in (*df.columns, *SCD_COLUMNS)}
+    return df.withColumns(gaps) if gaps else df
+
+
+def merge(
+    stored: DataFrame, incoming: DataFrame, effective_time, tracked: Sequence[str] = SCD_TRACKED, key: str = SCD_KEY
+) -> DataFrame:
     """The next dimension from ``stored`` and an incoming snapshot at ``effective_time``.
 
     New keys open a version; changed keys close their current version at the
     effective time and open the whole incoming row; unchanged keys keep the
-    stored row; absent keys stay current; history passes through. The job fails
-    if a key has two current versions or a changed version starts after the
-    effective time. Applying the same snapshot twice changes nothing.
+    stored row; absent keys stay current; history passes through. Any key and
+    tracked columns will do; a column that only one side has is null on the other.
+    The job fails if a column to compare is missing, if an incoming key is null or
+    repeated, if a key has two current versions, or if a changed version starts
+    after the effective time. Applying the same snapshot twice changes nothing.
     """
+    missing = sorted({c for c in (key, *tracked) for df in (stored, incoming) if c not in df.columns})
+    if missing:
+        raise ValueError(f"columns missing from the dimension or the snapshot: {missing}")
+    stored, incoming = _with_columns_of(stored, incoming), _with_columns_of(incoming, stored)
+    base = [c for c in stored.columns if c not in SCD_COLUMNS]
     t = _time(effective_time)
-    current = stored.where("is_current").withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(SCD_KEY))
-    )
+    once = F.count(F.lit(1)).over(Window.partitionBy(key))
+    incoming = incoming.withColumn("_n", once)
+    incoming = incoming.where(_guard(F.col(key).isNull() | (F.col("_n") > 1), "snapshot has a null or repeated key"))
+    current = stored.where("is_current").withColumn("_n", once)
     current = current.where(_guard(F.col("_n") > 1, "dimension has a key with several current versions"))
-    history = stored.where(~F.col("is_current")).select(*DIMENSION)
-    pairs = _pair(current, incoming).withColumn("_change", _change(tracked))
+    history = stored.where(~F.col("is_current")).select(*base, *SCD_COLUMNS)
+    pairs = _pair(current, incoming, base, key).withColumn("_change", _change(tracked, key))
     pairs = pairs.where(
         _guard(
             (F.col("_change") == "changed") & (F.col("s_effective_from") > t),
@@ -128,7 +144,7 @@ def merge(stored: DataFrame, incoming: DataFrame, effective_time, tracked: Seque
     )
 
     def version(prefix: str, start: Column, end: Column, current_flag: Column) -> Column:
-        cols = [F.col(f"{prefix}{c}").alias(c) for c in BASE]
+        cols = [F.col(f"{prefix}{c}").alias(c) for c in base]
         return F.struct(*cols, start.alias("effective_from"), end.alias("effective_to"), current_flag.alias("is_current"))
 
     kept = version("s_", F.col("s_effective_from"), F.col("s_effective_to"), F.col("s_is_current"))

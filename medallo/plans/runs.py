@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallo.operators import marts, quality
+from medallo.operators import marts, quality, scd
+from medallo.plans import views
 from medallo.plans.lenient import LenientPlan
 from medallo.plans.strict import StrictPlan
 from medallo.plans.strict_job import (
@@ -19,10 +20,11 @@ from medallo.plans.strict_job import (
     gold_table,
     read_audit,
     read_bronze,
+    read_file_log,
 )
 from medallo.retail import CUSTOMERS, PRODUCTS, SALES
 from medallo.session import new_run_folder
-from medallo.sinks.tables import publish, read_published
+from medallo.sinks.tables import append, publish, read_published
 from medallo.sources.landing import Landing
 
 FIRST_RUN_TIME = "2026-08-01 00:00:00"
@@ -72,6 +74,61 @@ def batch_layer_write(spark: SparkSession, root: str) -> DataFrame:
     return bronze.select("file_id", "line_no", *SALES.columns, "_batch_id", "_ingested_at_utc")
 
 
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every landed file on empty state; returns the recorded outcome of each."""
+    state = _stopped_after(spark, root, "bronze")
+    return read_file_log(spark, state).select("file_id", "dataset", "feed", "outcome", "row_count")
+
+
+def dead_letter_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Store files that break their contract whole and audit them; returns what was recorded."""
+    state = _stopped_after(spark, root, "dead_letter")
+    return read_file_log(spark, state).where("outcome = 'FAILED'").select("file_id", "dataset", "errors", "row_count")
+
+
+def _stopped_after(spark: SparkSession, root: str, step: str) -> str:
+    state = new_run_folder(spark, "ingest")
+    try:
+        _job(spark, root, state, FIRST_RUN_TIME).run(until=step)
+    except RunStopped:
+        pass
+    return state
+
+
+def full_refresh_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the lenient bronze tables and read the sales back."""
+    state = new_run_folder(spark, "refresh")
+    plan = LenientPlan(Landing.read(spark, root))
+    for d in (CUSTOMERS, PRODUCTS, SALES):
+        publish(plan.bronze(d), f"{state}/bronze", d.name)
+    sales = read_published(spark, f"{state}/bronze", SALES.name)
+    return sales.select("file_id", "line_no", *SALES.columns, "_batch_id", "_ingested_at_utc", "_source_file")
+
+
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Store every row that strict silver rejects, per dataset and reject kind, and read them back."""
+    folder = f"{new_run_folder(spark, 'quarantine')}/rows"
+    rejected = StrictPlan(Landing.read(spark, root)).silver.quarantine()
+    append(rejected, folder, ["dataset", "reject_kind"])
+    return spark.read.schema(rejected.schema).parquet(folder).select(*rejected.columns)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the lenient quality report and read it back."""
+    state = new_run_folder(spark, "quality")
+    publish(LenientPlan(Landing.read(spark, root)).quality_report, state, "quality_report")
+    return read_published(spark, state, "quality_report")
+
+
+def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the stored customer history, then the next one as a new version; returns the latter."""
+    state = new_run_folder(spark, "history")
+    publish(views.scd2_normalize(spark, root), state, "dim_customer")
+    incoming = StrictPlan(Landing.read(spark, root)).customers_split.valid.select(*CUSTOMERS.columns)
+    publish(scd.merge(read_published(spark, state, "dim_customer"), incoming, views.SCD_EFFECTIVE_TIME), state, "dim_customer")
+    return read_published(spark, state, "dim_customer")
+
+
 def audit_log(spark: SparkSession, root: str) -> DataFrame:
     """The audit records of a first strict run on empty state."""
     state = new_run_folder(spark, "audit")
@@ -94,7 +151,7 @@ def fact_sales_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     state = new_run_folder(spark, "partitioned")
     fact = StrictPlan(Landing.read(spark, root)).gold.fact.select(*SALES.columns, "revenue")
     target = f"{state}/by_day"
-    publish(fact, target, "fact_sales", partition_by=["order_date"])
+    publish(fact.repartition("order_date"), target, "fact_sales", partition_by=["order_date"])
     back = read_published(spark, target, "fact_sales")
     return back.select(*SALES.columns, "revenue")
 

@@ -72,13 +72,6 @@ class StrictSilver:
         return out
 
 
-def strict_silver(customers: DataFrame, products: DataFrame, sales: DataFrame) -> StrictSilver:
-    """Strict silver from the three strict inputs (rows with file_id, line_no, landed_at)."""
-    c = cleanse.split_customers(customers)
-    p = cleanse.split_products(products)
-    return StrictSilver(c, p, cleanse.split_sales(sales, c, p))
-
-
 @dataclass(frozen=True)
 class StrictGold:
     dimension: DataFrame
@@ -118,31 +111,23 @@ class StrictPlan:
         self.landing = landing
         self.run_id = run_id
         self.run_time = run_time
+        self._outcomes: dict[str, DataFrame] = {}
 
-    @cached_property
-    def checks(self) -> DataFrame:
-        return file_checks(self.landing)
-
-    @cached_property
-    def outcomes(self) -> DataFrame:
-        """File outcomes, cut from their lineage once (one small row per file).
+    def outcomes(self, dataset: Dataset) -> DataFrame:
+        """File outcomes of one dataset, cut from their lineage once (one small row per file).
 
-        Every branch of the plan (snapshot inputs, sales input, diagnostics) uses
-        them; the eager checkpoint in the session's checkpoint folder computes the
-        fingerprints once and gives the planner a measured, small table.
+        Outcomes depend on a feed's own files alone, so a plan reads and hashes only
+        the datasets it needs. The eager checkpoint computes the fingerprints once and
+        gives the planner a measured, small table.
         """
-        return cut_lineage(file_outcomes(self.checks))
-
-    @cached_property
-    def latest_ingested(self) -> DataFrame:
-        return last_ingested_per_feed(self.outcomes)
+        if dataset.name not in self._outcomes:
+            self._outcomes[dataset.name] = cut_lineage(file_outcomes(file_checks(self.landing, datasets=(dataset,))))
+        return self._outcomes[dataset.name]
 
     def input_files(self, dataset: Dataset) -> DataFrame:
         """Files feeding strict silver: the last ingested file per feed for snapshots, all ingested increments."""
-        if dataset.snapshot:
-            files = self.latest_ingested.where(F.col("dataset") == dataset.name)
-        else:
-            files = self.outcomes.where((F.col("dataset") == dataset.name) & (F.col("outcome") == "INGESTED"))
+        outcomes = self.outcomes(dataset)
+        files = last_ingested_per_feed(outcomes) if dataset.snapshot else outcomes.where(F.col("outcome") == "INGESTED")
         return files.select("file_id", "landed_at")
 
     def input_rows(self, dataset: Dataset, lineage: bool = True) -> DataFrame:
@@ -247,7 +232,3 @@ def reason_summary(quarantine: DataFrame) -> DataFrame:
         .groupBy("dataset", "reason")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
     )
-
-
-def first_rows(plan: StrictPlan) -> DataFrame:
-    return sale_columns(keep_first(plan.input_rows(SALES, lineage=False), SALES.key))

@@ -116,6 +116,10 @@ def read_audit(spark: SparkSession, state: str) -> DataFrame:
     return raw.withColumn("details", F.from_json("details", "map<string,string>")).select(*AUDIT_COLUMNS)
 
 
+def read_file_log(spark: SparkSession, state: str) -> DataFrame:
+    return read_or_empty(spark, StateLayout(state).file_log, FILE_LOG_SCHEMA)
+
+
 def read_manifest(spark: SparkSession, state: str) -> DataFrame:
     return read_or_empty(spark, StateLayout(state).manifest, MANIFEST_SCHEMA)
 
@@ -220,7 +224,9 @@ class StrictJob:
             if d.name not in failing:
                 continue
             ids = failed.where(F.col("dataset") == d.name).select("file_id")
-            append(self.landing.raw(d).join(ids, "file_id", "left_semi"), self.layout.dead_letter(d), ["file_id"])
+            rows = self.landing.raw(d).join(ids, "file_id", "left_semi")
+            # A file's folder is replaced, so a run that stopped here leaves nothing doubled.
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(self.layout.dead_letter(d))
         details = F.to_json(F.create_map(F.lit("file_id"), F.col("file_id").cast("string"),
                                          F.lit("errors"), F.to_json("errors")))
         self._audit(

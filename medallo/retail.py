@@ -39,7 +39,6 @@ SALES = Dataset(
 )
 
 DATASETS = (CUSTOMERS, PRODUCTS, SALES)
-BY_NAME = {d.name: d for d in DATASETS}
 
 # Silver types of the columns that are not plain text.
 DATE_COLUMNS = {"signup_date", "order_date"}
@@ -51,19 +50,6 @@ SCD_KEY = "customer_id"
 SCD_TRACKED = ("customer_name", "email", "state")
 SCD_COLUMNS = ("effective_from", "effective_to", "is_current")
 
-# Reject reasons of strict silver, in the order they are reported.
-REJECT_REASONS = (
-    "missing_id",
-    "missing_email",
-    "missing_signup_date",
-    "missing_order_date",
-    "missing_quantity",
-    "missing_price",
-    "nonpositive_quantity",
-    "nonpositive_price",
-    "unknown_customer",
-    "unknown_product",
-)
 DUPLICATE_REASON = "duplicate_key"
 
 # Configured ceilings of the quality gates, in per cent.

@@ -51,17 +51,10 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Materialize ``df`` with an eager checkpoint in the session's checkpoint folder.
-
-    The folder comes from the context or, failing that, from ``spark.checkpoint.dir``;
-    with neither set the frame is returned as it is (still correct, only recomputed).
-    """
+    """Materialize ``df`` with an eager checkpoint in the session's checkpoint folder."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            return df
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(scratch_root(df.sparkSession))
     return df.checkpoint(eager=True)
 
 

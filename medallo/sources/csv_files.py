@@ -53,6 +53,26 @@ def _positional(spark: SparkSession, folder: str, width: int, multiline: bool) -
     )
 
 
+def _width(spark: SparkSession, folder: str, multiline: bool) -> int:
+    """A number of columns that no record reaches: fields past the schema's end would be lost."""
+    width = 32
+    while _positional(spark, folder, width, multiline).where(F.col(f"_c{width - 1}").isNotNull()).select("_seq").take(1):
+        width *= 2
+    return width
+
+
+def _relative(path: F.Column, folder: str) -> F.Column:
+    """The file's path below ``folder``; Spark gives it with spaces and the like encoded."""
+    plain = F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    prefix = folder.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    return F.substring(plain, F.locate(prefix, plain) + F.length(F.lit(prefix)), 1 << 30)
+
+
+def _last_filled(fields: F.Column) -> F.Column:
+    """Position of the last field that is not null, 0 if there is none."""
+    return F.coalesce(F.array_max(F.transform(fields, lambda x, i: F.when(x.isNotNull(), i + 1))), F.lit(0))
+
+
 def _split_lines(rows: DataFrame) -> DataFrame:
     """Line numbers for rows read from splits: offset of the split in its file plus position in it.
 
@@ -73,7 +93,6 @@ def read_csv_files(
     folder: str,
     files: DataFrame,
     columns: tuple[str, ...],
-    max_width: int = 32,
     multiline: bool = True,
 ):
     """Rows of the CSV files under ``folder`` as text columns bound by header name.
@@ -81,12 +100,17 @@ def read_csv_files(
     ``files`` maps ``file_id`` to ``file_name``, the path relative to ``folder``.
     Returns ``(rows, overlong)``: rows with ``file_id``, ``line_no`` and
     ``columns``; and the ids of files holding a record wider than their header.
+    A listed file that is not there is an error.
     """
-    raw = _positional(spark, folder, max_width + 1, multiline)
-    fields = F.array(*[F.col(f"_c{i}") for i in range(max_width + 1)])
-    prefix = folder.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
-    rel = F.substring(F.col("_path"), F.locate(prefix, F.col("_path")) + F.length(F.lit(prefix)), 1 << 30)
     ids = files.select("file_id", F.col("file_name").alias("_rel"))
+    there = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select(_relative(F.col("path"), folder).alias("_rel"))
+    missing = [r["_rel"] for r in ids.join(there, "_rel", "left_anti").limit(5).collect()]
+    if missing:
+        raise FileNotFoundError(f"listed files are not in {folder}: {missing}")
+    width = _width(spark, folder, multiline)
+    raw = _positional(spark, folder, width, multiline)
+    fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    rel = _relative(F.col("_path"), folder)
     rows = raw.select(fields.alias("_f"), rel.alias("_rel"), "_block", "_seq").join(ids, "_rel")
     if multiline:
         by_file = Window.partitionBy("file_id").orderBy("_seq")
@@ -101,11 +125,11 @@ def read_csv_files(
     else:
         numbered = _split_lines(rows)
     header = numbered.where(F.col("_rank") == 1).select(
-        "file_id", F.filter("_f", lambda x: x.isNotNull()).alias("_header")
+        "file_id", F.slice("_f", 1, _last_filled(F.col("_f"))).alias("_header")  # blank names keep their place
     )
     data = numbered.where(F.col("_rank") > 1).join(header, "file_id")
     width = F.size("_header")
-    overlong = data.where(F.element_at("_f", width + 1).isNotNull()).select("file_id").distinct()
+    overlong = data.where(_last_filled(F.col("_f")) > width).select("file_id").distinct()
 
     def pick(c: str) -> F.Column:
         pos = F.array_position("_header", F.lit(c)).cast("int")

@@ -2,19 +2,19 @@
 
 A file's content is its header plus its data values in line order. Rather than
 hash a file as one byte stream (one task per file, however large), every row is
-hashed on its own together with its line number, and the row hashes are summed
-per file in four independent 64-bit lanes. Each lane is summed as two 32-bit
-halves in plain longs, which is exact for files of up to 2^31 lines and keeps
-the sum in primitive, code-generated arithmetic. The combination is order-free
-and runs as a partial aggregate: a file holding a third of all rows is still
-spread over many tasks. Because line numbers are
-part of each row hash, two files agree exactly when their headers, row counts
-and numbered rows agree, which is equality of content. The four sums, the row
-count and the header are finally digested with SHA-256.
+hashed on its own together with its line number, and the row hashes are combined
+per file by exclusive or in four independent 64-bit lanes. The combination is
+order-free, cannot overflow and runs as a partial aggregate: a file holding a
+third of all rows is still spread over many tasks. Because line numbers are part
+of each row hash, two files agree exactly when their headers, row counts and
+numbered rows agree, which is equality of content. The four lanes, the row count
+and the header are finally digested with SHA-256.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -33,14 +33,14 @@ def _row_text(dataset: Dataset) -> Column:
 
 
 def file_profiles(landing: Landing, dataset: Dataset, files: DataFrame | None = None) -> DataFrame:
-    """Per file of ``dataset``: row count, rows with a null key, and the content lane sums."""
+    """Per file of ``dataset``: row count, rows with a null key, and the content lanes.
+
+    A lane is the exclusive or of one hash of every row. Rows carry their line
+    number, so no two rows of a file cancel out, and no file is too long.
+    """
     text = _row_text(dataset)
     key_missing = null_if_missing(dataset.key).isNull()
-    lanes = []
-    for i in range(_LANES):
-        h = F.xxhash64(F.lit(i), F.col("_t"))
-        lanes.append(F.sum(F.shiftrightunsigned(h, 32)).alias(f"_h{i}_hi"))
-        lanes.append(F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"_h{i}_lo"))
+    lanes = [F.bit_xor(F.xxhash64(F.lit(i), F.col("_t"))).alias(f"_h{i}") for i in range(_LANES)]
     rows = landing.raw(dataset)
     if files is not None:
         rows = rows.join(files.select("file_id"), "file_id", "left_semi")
@@ -52,8 +52,8 @@ def file_profiles(landing: Landing, dataset: Dataset, files: DataFrame | None =
     )
 
 
-def file_checks(landing: Landing, files: DataFrame | None = None) -> DataFrame:
-    """One row per landed file with its contract verdict and content fingerprint.
+def file_checks(landing: Landing, files: DataFrame | None = None, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """One row per landed file of ``datasets`` with its contract verdict and content fingerprint.
 
     Columns: the landing metadata, ``row_count``, ``missing`` (required names
     absent from the header, sorted), ``null_key_rows``, ``errors`` (empty when
@@ -62,11 +62,13 @@ def file_checks(landing: Landing, files: DataFrame | None = None) -> DataFrame:
     subset = files
     if files is None:
         files = landing.files
+    if len(datasets) < len(DATASETS):
+        files = files.where(F.col("dataset").isin([d.name for d in datasets]))
     profiles = None
-    for d in DATASETS:
+    for d in datasets:
         p = file_profiles(landing, d, subset)
         profiles = p if profiles is None else profiles.unionByName(p)
-    lane_cols = [f"_h{i}_{half}" for i in range(_LANES) for half in ("hi", "lo")]
+    lane_cols = [f"_h{i}" for i in range(_LANES)]
     fp_parts = [F.to_json("header"), F.col("row_count").cast("string")]
     fp_parts += [F.coalesce(F.col(c), F.lit(0)).cast("string") for c in lane_cols]
     missing = missing_columns(F.col("dataset"), F.col("header"))

@@ -1,4 +1,4 @@
-"""The sixteen-row sample through both rule sets and the stateful strict job."""
+"""The twenty-row sample through both rule sets and the stateful strict job."""
 
 from __future__ import annotations
 
@@ -19,33 +19,34 @@ def _kv(df):
 def test_strict_silver_counts(spark, scratch):
     root = write_landing(spark, scratch)
     counts = {r["dataset"]: tuple(r)[1:] for r in views.silver_reconciliation(spark, root).collect()}
-    assert counts["customers"] == (5, 3, 1, 1, 2)
-    assert counts["products"] == (4, 4, 0, 0, 0)
-    assert counts["sales"] == (7, 4, 2, 1, 3)
+    assert counts["customers"] == (6, 3, 2, 1, 3)
+    assert counts["products"] == (5, 3, 1, 1, 2)
+    assert counts["sales"] == (9, 4, 4, 1, 5)
 
 
 def test_strict_gold(spark, scratch):
     root = write_landing(spark, scratch)
-    assert sorted(r["order_id"] for r in views.fact_sales(spark, root).collect()) == ["O1001", "O1002", "O1003", "O1004"]
+    assert sorted(r["order_id"] for r in views.fact_sales(spark, root).collect()) == ["R13", "R7", "R8", "R9"]
     daily = [(str(r[0]), r[1]) for r in views.daily_revenue(spark, root).collect()]
-    assert daily == [("2026-07-25", Decimal("189.48")), ("2026-07-26", Decimal("117.00")), ("2026-07-27", Decimal("51.50"))]
-    cats = [(r[0], r[1]) for r in views.revenue_by_category(spark, root).collect()]
-    assert cats == [("Electronics", Decimal("206.50")), ("Office", Decimal("151.48"))]
-    assert _kv(views.kpi_table(spark, root)) == {"total_revenue": 357.98, "total_orders": 4.0, "rejected_rows": 5.0}
+    assert daily == [("2026-02-20", Decimal("28.40")), ("2026-02-21", Decimal("30.50")), ("2026-02-23", Decimal("22.00"))]
+    cats = {r[0]: r[1] for r in views.revenue_by_category(spark, root).collect()}
+    assert cats == {"Drinks": Decimal("16.00"), "Food": Decimal("30.50"), "Kitchen": Decimal("34.40")}
+    assert _kv(views.kpi_table(spark, root)) == {"total_revenue": 80.9, "total_orders": 4.0, "rejected_rows": 10.0}
 
 
 def test_lenient_kpis_and_report(spark, scratch):
     root = write_landing(spark, scratch)
-    assert views.kpi_average_order_value(spark, root).first()[0] == 89.5
+    assert views.kpi_average_order_value(spark, root).first()[0] == 15.44
     report = {(r["dataset"], r["check_name"], r["details"]): (r["passed"], r["failed_rows"]) for r in views.quality_report(spark, root).collect()}
     assert len(report) == 9
     failed = {k: v for k, v in report.items() if not v[0]}
     assert failed == {
         ("customers", "not_null", "columns=['customer_id', 'customer_name', 'email']"): (False, 1),
+        ("products", "not_null", "columns=['product_id', 'product_name', 'unit_price']"): (False, 1),
         ("sales", "positive", "column=quantity"): (False, 1),
         ("sales", "referential_integrity", "customer_id->customer_id"): (False, 1),
     }
-    assert views.failed_check_count(spark, root).first()[0] == 3
+    assert views.failed_check_count(spark, root).first()[0] == 4
 
 
 def test_strict_job_rerun_and_restart(spark, scratch):
@@ -54,7 +55,7 @@ def test_strict_job_rerun_and_restart(spark, scratch):
     state = f"{scratch}/state"
     first = StrictJob(spark, landing, state, run_time="2026-08-01 00:00:00").run()
     kpis = _kv(gold_table(spark, state, "kpis"))
-    assert kpis == {"total_revenue": 357.98, "total_orders": 4.0, "rejected_rows": 5.0}
+    assert kpis == {"total_revenue": 80.9, "total_orders": 4.0, "rejected_rows": 10.0}
     second = StrictJob(spark, landing, state, run_time="2026-08-02 00:00:00").run()
     audit = read_audit(spark, state)
     rerun = {(r["dataset"], r["stage"]): r["status"] for r in audit.where(F.col("batch_id") == second).collect()}
@@ -68,3 +69,13 @@ def test_strict_job_rerun_and_restart(spark, scratch):
 def test_restart_after_stop_matches_uninterrupted_run(spark, scratch):
     root = write_landing(spark, f"{scratch}/landing")
     assert _kv(runs.strict_restart_after_failure(spark, root)) == _kv(runs.strict_run(spark, root))
+
+
+def test_stored_results_equal_the_plans(spark, scratch):
+    root = write_landing(spark, scratch)
+    for name in ("incremental_ingest", "full_refresh_ingest", "quality_report", "dead_letter_batch"):
+        stored, planned = getattr(runs, name)(spark, root), getattr(views, name)(spark, root)
+        assert stored.columns == planned.columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, planned.collect())), name
+    rejected = runs.quarantine_rows(spark, root).collect()
+    assert sum(r["reject_kind"] == "duplicate" for r in rejected) == 3 and len(rejected) == 10

@@ -25,20 +25,27 @@ def _inc(spark, rows):
     return spark.createDataFrame(rows, INC)
 
 
-def test_new_state_opens_a_version(spark):
-    stored = _dim(spark, [("C1", "A", "a@x.test", "TX", None, datetime(2026, 1, 1), None, True)])
-    out = scd.merge(stored, _inc(spark, [("C1", "A", "a@x.test", "CA", None)]), "2026-02-01 00:00:00").collect()
-    assert len(out) == 2
-    current = [r for r in out if r["is_current"]]
-    assert len(current) == 1 and current[0]["state"] == "CA"
-
-
-def test_change_closes_at_effective_time(spark):
-    t0, t1 = datetime(2026, 7, 30, 10), datetime(2026, 7, 31, 10)
-    stored = _dim(spark, [("C001", "Ann", "ann@x.test", "TX", None, t0, None, True)])
-    out = {r["state"]: r for r in scd.merge(stored, _inc(spark, [("C001", "Ann", "ann@x.test", "AZ", None)]), t1.isoformat(" ")).collect()}
-    assert (out["TX"]["effective_to"], out["TX"]["is_current"]) == (t1, False)
-    assert (out["AZ"]["effective_from"], out["AZ"]["effective_to"], out["AZ"]["is_current"]) == (t1, None, True)
+def test_change_closes_the_old_version_and_opens_the_new(spark):
+    start, moved = datetime(2025, 3, 4, 6), datetime(2025, 9, 8, 7)
+    stored = _dim(spark, [("K-ivo", "Ivo", "ivo@mail.test", "NM", None, start, None, True)])
+    merged = scd.merge(stored, _inc(spark, [("K-ivo", "Ivo", "ivo@mail.test", "VT", None)]), moved.isoformat(" "))
+    versions = {r["state"]: (r["effective_from"], r["effective_to"], r["is_current"]) for r in merged.collect()}
+    assert versions == {"NM": (start, moved, False), "VT": (moved, None, True)}
+
+
+def test_merge_takes_any_key_and_new_columns_and_rejects_bad_keys(spark):
+    dim = "sku string, price int, effective_from timestamp, effective_to timestamp, is_current boolean"
+    stored = spark.createDataFrame([("a", 1, datetime(2025, 1, 1), None, True)], dim)
+    incoming = spark.createDataFrame([("a", 2, "red"), ("b", 5, None)], "sku string, price int, colour string")
+    merged = scd.merge(stored, incoming, "2025-02-01 00:00:00", tracked=("price",), key="sku")
+    assert {(r["sku"], r["price"], r["colour"], r["is_current"]) for r in merged.collect()} == {
+        ("a", 1, None, False), ("a", 2, "red", True), ("b", 5, None, True),
+    }
+    for bad in ([("a", 2, None), ("a", 3, None)], [(None, 2, None)]):
+        with pytest.raises(Exception, match="null or repeated key"):
+            scd.merge(stored, spark.createDataFrame(bad, incoming.schema), "2025-02-01 00:00:00", ("price",), "sku").collect()
+    with pytest.raises(ValueError, match="weight"):
+        scd.merge(stored, incoming, "2025-02-01 00:00:00", tracked=("weight",), key="sku")
 
 
 def test_three_snapshots_give_adjoining_versions(spark):
