@@ -41,13 +41,17 @@ def _word_array(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[list[b
 
 
 def _window_hashes(words: np.ndarray, size: int, seed: int) -> np.ndarray:
-    """A hash of the ``size`` words from each position on."""
-    factor, power = np.uint64(seed | 1), np.uint64(1)
-    out = np.zeros(len(words) - size + 1, np.uint64)
-    for k in range(size):
-        out += _mix(words[k : k + len(out)] + np.uint64(seed)) * power
-        power = np.multiply(power, factor)
-    return _mix(out)
+    """A hash of the ``size`` words from each position on, put together from windows of 1, 2, 4, ... words."""
+    factor = _mix(np.array([seed], np.uint64)) | np.uint64(1)
+    part, have = _mix(words + np.uint64(seed)), 1
+    out, done = np.zeros(len(words), np.uint64), 0
+    while True:
+        if size & have:
+            out = out[: len(part) - done] * factor + part[done:]
+            done += have
+        if done == size:
+            return _mix(out[: len(words) - size + 1])
+        part, factor, have = part[:-have] * factor + part[have:], factor * factor, 2 * have
 
 
 def _names(words: np.ndarray, size: int) -> np.ndarray:
@@ -59,8 +63,9 @@ def _names(words: np.ndarray, size: int) -> np.ndarray:
     the symbol stands for, so every task gives equal runs and pairs equal names
     without a shared dictionary. Whether a symbol arises depends on few words around
     it; where the window holds them all, any copy of the window has the symbol too. Of
-    these the window takes one of the highest round, with the largest name. A window
-    without any is named by its own words.
+    these the window takes one of the highest round, with the largest name. The name
+    also covers the words that may settle the symbol, so unlike passages seldom share
+    one. A window without any symbol is named by its own words.
     """
     head = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
     length = np.diff(np.append(head, len(words)))
@@ -73,7 +78,10 @@ def _names(words: np.ndarray, size: int) -> np.ndarray:
         new = _mix(name[joins] * np.uint64(0x9E3779B97F4A7C15) + name[joins + 1])
         near = (high[joins + 1] - low[joins] < reach) & (low[joins] >= 0)
         value = np.zeros(len(words), np.uint64)
-        np.maximum.at(value, low[joins[near]], (new[near] >> np.uint64(2)) | np.uint64(level << 62))
+        near &= low[joins] + reach <= len(words)
+        at = low[joins[near]]
+        full = _mix(new[near] + _window_hashes(words, reach, 11 + level)[at])
+        np.maximum.at(value, at, (full >> np.uint64(2)) | np.uint64(level << 62))
         best = np.maximum(best, _sliding_max(value, size - reach + 1)[: len(best)])
         # An unpaired left symbol also depends on the next one, an unpaired right symbol on the one before.
         single = np.ones(len(name), bool)
