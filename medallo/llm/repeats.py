@@ -168,7 +168,8 @@ def _window_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
         # Text and name in one number; a clash only lets a window through to the comparison.
         hit = np.isin(_mix(names + text.astype(np.uint64)), _mix(shared + owner.astype(np.uint64)))
         at, text = at[hit], text[hit]
-        one, two = (_window_hashes(words, size, seed)[at].view(np.int64) for seed in (101, 977))
+        one = _window_hashes(words, size, 101)[at].view(np.int64)
+        two = (_window_hashes(words, size, 977)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(one), pa.array(two)], ["doc_id", "one", "two"])
 
 
@@ -196,7 +197,7 @@ def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, digest: bool = Fa
 
     A window is ``size`` consecutive words (runs of characters other than ASCII white
     space). First only the names of high-level symbols are compared across documents
-    (see ``_names``); then, for windows whose symbol is shared, two 64-bit hashes of
+    (see ``_names``); then, for windows whose symbol is shared, 96 bits of hashes of
     their words. So most text, which is unique, sends few and short rows.
 
     Returns one row per row of ``docs``: doc_id, n_words, n_removed and kept: the
@@ -218,7 +219,7 @@ def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, digest: bool = Fa
     parts = stored(parts, "repeat-candidates")
 
     open_ = parts.where("names is not null")
-    windows = open_.select("doc_id", "text", "names").mapInArrow(partial(_window_batches, size=size), f"doc_id {kind}, one long, two long")
+    windows = open_.select("doc_id", "text", "names").mapInArrow(partial(_window_batches, size=size), f"doc_id {kind}, one long, two int")
     seen = windows.withColumn("first", F.min("doc_id").over(Window.partitionBy("one", "two"))).where("doc_id > first")
     seen = seen.groupBy("doc_id").agg(F.collect_set("one").alias("seen"))
     cleaned = open_.select("doc_id", "n_words", "text").join(seen, "doc_id", "left").mapInArrow(
