@@ -16,15 +16,17 @@ from medallo.plans.lenient import LenientPlan
 from medallo.plans.strict import StrictPlan
 from medallo.plans.strict_job import (
     RunStopped,
+    StateLayout,
     StrictJob,
     gold_table,
     read_audit,
     read_bronze,
     read_file_log,
+    read_manifest,
 )
 from medallo.retail import CUSTOMERS, PRODUCTS, SALES
 from medallo.session import new_run_folder
-from medallo.sinks.tables import append, publish, read_published
+from medallo.sinks.tables import append, publish, read_or_empty, read_published
 from medallo.sources.landing import Landing
 
 FIRST_RUN_TIME = "2026-08-01 00:00:00"
@@ -95,6 +97,23 @@ def _stopped_after(spark: SparkSession, root: str, step: str) -> str:
     return state
 
 
+def bronze_compaction_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, data files and bytes of every stored bronze batch, one per ingested file."""
+    state = _stopped_after(spark, root, "bronze")
+    batches = read_manifest(spark, state).select("file_id", "dataset", F.col("batch_id").alias("_batch_id"))
+    stored = None
+    for d in (CUSTOMERS, PRODUCTS, SALES):
+        rows = read_or_empty(spark, StateLayout(state).bronze(d), "file_id bigint, _batch_id string")
+        files = rows.groupBy("_batch_id", F.col("_metadata.file_path").alias("path")).agg(
+            F.count("*").alias("rows"), F.first("_metadata.file_size").alias("bytes")
+        )
+        stored = files if stored is None else stored.unionByName(files)
+    sizes = stored.groupBy("_batch_id").agg(F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+    return batches.join(sizes, "_batch_id", "left").select(
+        "file_id", "dataset", *[F.coalesce(a, F.lit(0)).cast("bigint").alias(b) for a, b in (("rows", "row_count"), ("files", "data_files"), ("bytes", "total_bytes"))]
+    )
+
+
 def full_refresh_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Replace the lenient bronze tables and read the sales back."""
     state = new_run_folder(spark, "refresh")

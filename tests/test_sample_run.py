@@ -79,3 +79,10 @@ def test_stored_results_equal_the_plans(spark, scratch):
         assert sorted(map(str, stored.collect())) == sorted(map(str, planned.collect())), name
     rejected = runs.quarantine_rows(spark, root).collect()
     assert sum(r["reject_kind"] == "duplicate" for r in rejected) == 3 and len(rejected) == 10
+
+
+def test_bronze_compaction_stats_match_the_ingest(spark, scratch):
+    root = write_landing(spark, scratch)
+    stats = {r["file_id"]: r for r in runs.bronze_compaction_stats(spark, root).collect()}
+    assert {i: r["row_count"] for i, r in stats.items()} == {1: 6, 2: 5, 3: 9}
+    assert all(r["data_files"] >= 1 and r["total_bytes"] > 0 for r in stats.values())
