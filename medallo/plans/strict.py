@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from medallo.functions import base_name
 from medallo.operators import cleanse, marts, scd
 from medallo.operators.cleanse import REASONS, StrictSplit
-from medallo.operators.dedup import keep_first
 from medallo.retail import CUSTOMERS, PRODUCTS, SALES, Dataset
 from medallo.sources.fingerprint import file_checks, file_outcomes, last_ingested_per_feed
 from medallo.session import cut_lineage
