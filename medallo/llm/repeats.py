@@ -116,6 +116,36 @@ def _inside(words: np.ndarray, size: int) -> np.ndarray:
     return edges[size:] == edges[:-size]
 
 
+# How a document has a symbol or window within its batch: alone, first of several by id, or after a smaller id.
+ALONE, FIRST, LATER = range(3)
+
+
+def _ranks(ids: pa.Array) -> np.ndarray:
+    return np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+
+
+def _places(rank: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Positions of the different pairs of key and document, and the document's place among those with the key."""
+    order = np.lexsort((rank, *keys))
+    rank, keys = rank[order], [k[order] for k in keys]
+    opens = np.ones(len(order) + 1, bool)
+    opens[1:-1] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    fresh = opens[:-1].copy()
+    fresh[1:] |= rank[1:] != rank[:-1]
+    opens = np.append(opens[:-1][fresh], True)
+    place = np.where(opens[:-1], np.where(opens[1:], ALONE, FIRST), LATER)
+    return order[fresh], pa.array(place.astype(np.int8))
+
+
+def _across(*keys: str) -> Window:
+    """All that have the same key, but for documents whose batch has settled it.
+
+    Of every batch only the smallest id is compared, so a passage that a large part
+    of all documents share brings one row a batch to a task, not one a document.
+    """
+    return Window.partitionBy(*keys, F.when(F.col("place") == LATER, F.col("doc_id")))
+
+
 def _name_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, limit=4 << 20):
         words, starts, _ = _word_array(utf8(batch.column("text")))
@@ -126,7 +156,9 @@ def _name_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
         fresh = inside & np.concatenate([[True], (names[1:] != names[:-1]) | ~inside[:-1]])
         at = np.flatnonzero(fresh)
         text = np.searchsorted(starts, at, side="right") - 1
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(names[at].view(np.int64))], ["doc_id", "name"])
+        rows, place = _places(_ranks(batch.column("doc_id"))[text], names[at])
+        columns = [batch.column("doc_id").take(pa.array(text[rows])), pa.array(names[at[rows]].view(np.int64)), place]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "name", "place"])
 
 
 def _sort_out(batches: Iterator[pa.RecordBatch], size: int, digest: bool) -> Iterator[pa.RecordBatch]:
@@ -170,7 +202,9 @@ def _window_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
         at, text = at[hit], text[hit]
         one = _window_hashes(words, size, 101)[at].view(np.int64)
         two = (_window_hashes(words, size, 977)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(one), pa.array(two)], ["doc_id", "one", "two"])
+        rows, place = _places(_ranks(batch.column("doc_id"))[text], one, two)
+        columns = [batch.column("doc_id").take(pa.array(text[rows])), pa.array(one[rows]), pa.array(two[rows]), place]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "one", "two", "place"])
 
 
 def _removal_batches(batches: Iterator[pa.RecordBatch], size: int, digest: bool) -> Iterator[pa.RecordBatch]:
@@ -209,9 +243,9 @@ def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, digest: bool = Fa
         raise ValueError(f"a window needs more than {max(REACH)} words")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    names = rows.where("doc_id is not null").mapInArrow(partial(_name_batches, size=size), f"doc_id {kind}, name long")
-    same = Window.partitionBy("name")
-    shared = names.withColumn("shared", F.min("doc_id").over(same) < F.max("doc_id").over(same)).where("shared")
+    names = rows.where("doc_id is not null").mapInArrow(partial(_name_batches, size=size), f"doc_id {kind}, name long, place tinyint")
+    same = _across("name")
+    shared = names.withColumn("shared", (F.col("place") != ALONE) | (F.min("doc_id").over(same) < F.max("doc_id").over(same))).where("shared")
     shared = shared.groupBy("doc_id").agg(F.collect_set("name").alias("names"))
     parts = rows.join(shared, "doc_id", "left").mapInArrow(
         partial(_sort_out, size=size, digest=digest), f"doc_id {kind}, n_words long, kept string, text string, names array<long>"
@@ -219,8 +253,8 @@ def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, digest: bool = Fa
     parts = stored(parts, "repeat-candidates")
 
     open_ = parts.where("names is not null")
-    windows = open_.select("doc_id", "text", "names").mapInArrow(partial(_window_batches, size=size), f"doc_id {kind}, one long, two int")
-    seen = windows.withColumn("first", F.min("doc_id").over(Window.partitionBy("one", "two"))).where("doc_id > first")
+    windows = open_.select("doc_id", "text", "names").mapInArrow(partial(_window_batches, size=size), f"doc_id {kind}, one long, two int, place tinyint")
+    seen = windows.withColumn("first", F.min("doc_id").over(_across("one", "two"))).where((F.col("place") == LATER) | (F.col("doc_id") > F.col("first")))
     seen = seen.groupBy("doc_id").agg(F.collect_set("one").alias("seen"))
     cleaned = open_.select("doc_id", "n_words", "text").join(seen, "doc_id", "left").mapInArrow(
         partial(_removal_batches, size=size, digest=digest), f"doc_id {kind}, n_words long, n_removed long, kept string"

@@ -70,21 +70,38 @@ def test_near_copies(spark):
     assert ids[11] == 1 and ids[4] == ids[5] == ids[2] == 0 and ids[1] == ids[3] == 1
 
 
-def test_repeated_passages(spark):
+def _without_repeats(texts: list) -> Counter:
     size, first = repeats.WINDOW_WORDS, {}
-    split = [(i, (t or "").encode().split()) for i, t in TEXTS]
+    split = [(i, (t or "").encode().split()) for i, t in texts]
     for i, words in split:
         for k in range(len(words) - size + 1):
             if i is not None:
                 window = tuple(words[k : k + size])
                 first[window] = min(first.get(window, i), i)
-    expected = []
+    expected = Counter()
     for i, words in split:
         gone = {j for k in range(len(words) - size + 1) if i is not None and first[tuple(words[k : k + size])] < i for j in range(k, k + size)}
-        expected.append((i, len(words), len(gone), b" ".join(w for j, w in enumerate(words) if j not in gone).decode()))
+        expected[i, len(words), len(gone), b" ".join(w for j, w in enumerate(words) if j not in gone).decode()] += 1
+    return expected
+
+
+def test_repeated_passages(spark):
+    expected = _without_repeats(TEXTS)
     assert sum(e[2] for e in expected) > 50
     got = repeats.without_repeats(documents(spark)).collect()
-    assert Counter(map(tuple, got)) == Counter(expected)
+    assert Counter(map(tuple, got)) == expected
+
+
+def test_passages_that_many_documents_share(spark):
+    random = np.random.default_rng(4)
+    words = random.integers(0, 50, 120).astype(str)
+    cuts = random.integers(0, 100, (80, 2))
+    own = random.integers(0, 10**6, (80, 5)).astype(str)
+    texts = [(int(random.integers(0, 60)), " ".join([*own[k], *words[a : a + b]])) for k, (a, b) in enumerate(cuts)]  # some ids repeat
+    expected = _without_repeats(texts)
+    for partitions in (1, 7):
+        got = repeats.without_repeats(documents(spark, texts).repartition(partitions)).collect()
+        assert Counter(map(tuple, got)) == expected
 
 
 def test_similar_vectors(spark):
