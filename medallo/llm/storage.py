@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 from medallo.session import new_run_folder
 
 
+# Spark removes the shuffle files of frames made while this holds as soon as they are written.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
 
     It cuts the lineage at a table every executor can reread, so a lost
-    executor costs a task retry and later passes never repeat the work.
+    executor costs a task retry and later passes never repeat the work. The
+    shuffles behind it are not needed again, so their files go at once.
     """
     spark = df.sparkSession
     path = new_run_folder(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.select("*").write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
