@@ -17,6 +17,8 @@ from medallo.llm.storage import stored
 PARTS, CODES = 8, 64
 # Vectors of one inverted list, and vectors that search it, that one task compares at once.
 BLOCK = 1024
+# Vectors that are placed in lists, and pairs whose cosine is computed, at once.
+ROWS_AT_ONCE, PAIRS_AT_ONCE = 2048, 1 << 15
 
 
 @dataclass
@@ -81,15 +83,14 @@ ROW = "label string, cell int, search boolean, node long, n long, vector array<d
 
 def _list_batches(batches: Iterator[pa.RecordBatch], model: Quantiser, reach: float, probes: int) -> Iterator[pa.RecordBatch]:
     """Each vector once as a member of its list, and once for every list it searches."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    squares = (model.centres**2).sum(axis=1)
+    gaps = np.sqrt(np.maximum(squares[:, None] + squares[None] - 2 * model.centres @ model.centres.T, 0))
+    for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
         units = _units(batch.column("vector"))
-        near = (model.centres**2).sum(axis=1) - 2 * units @ model.centres.T
+        near = squares - 2 * units @ model.centres.T
         own = near.argmin(axis=1)
-        apart = np.linalg.norm(model.centres[own][:, None] - model.centres[None], axis=2)
         # How far each vector is from the border between its own list and another.
-        border = (near - near[np.arange(len(units)), own][:, None]) / np.maximum(2 * apart, 1e-12)
+        border = (near - near[np.arange(len(units)), own][:, None]) / np.maximum(2 * gaps[own], 1e-12)
         border[np.arange(len(units)), own] = -1
         k = min(probes, border.shape[1])
         closest = np.argpartition(border, k - 1, axis=1)[:, :k]
@@ -134,7 +135,9 @@ def _compare(table: pa.Table, model: Quantiser, cosine: float) -> pa.Table:
         radius = np.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
         i, j = np.nonzero(model.distances(units[askers], cell, codes) <= radius + missed)
         i, j = askers[i], members[j]
-        real = (np.einsum("ij,ij->i", units[i], units[j]) >= cosine) & (nodes[i] != nodes[j])
+        parts = [slice(at, at + PAIRS_AT_ONCE) for at in range(0, len(i), PAIRS_AT_ONCE)]
+        cosines = np.concatenate([np.einsum("ij,ij->i", units[i[p]], units[j[p]]) for p in parts] or [np.empty(0)])
+        real = (cosines >= cosine) & (nodes[i] != nodes[j])
         i, j = i[real], j[real]
         counts = np.bincount(i, n[j], len(nodes)).astype(np.int64)
         hit = np.flatnonzero(counts)
