@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from medallo.operators import marts, quality, scd
 from medallo.plans import views
 from medallo.plans.lenient import LenientPlan
-from medallo.plans.strict import StrictPlan
+from medallo.plans.strict import StrictPlan, valid_sales
 from medallo.plans.strict_job import (
     RunStopped,
     StateLayout,
@@ -24,9 +24,10 @@ from medallo.plans.strict_job import (
     read_file_log,
     read_manifest,
 )
-from medallo.retail import CUSTOMERS, PRODUCTS, SALES
+from medallo.retail import CUSTOMERS, DATASETS, PRODUCTS, SALES
 from medallo.session import new_run_folder
 from medallo.sinks.tables import append, publish, read_or_empty, read_published
+from medallo.sinks.upserts import BATCH, current_rows, upsert
 from medallo.sources.landing import Landing
 
 FIRST_RUN_TIME = "2026-08-01 00:00:00"
@@ -148,6 +149,58 @@ def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark, state, "dim_customer")
 
 
+def silver_cdc_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the ingested sales into a stored table, a batch per landing day; returns the valid current ones."""
+    table = f"{new_run_folder(spark, 'upsert')}/sales"
+    plan = StrictPlan(Landing.read(spark, root))
+    upsert(plan.input_rows(SALES).withColumn(BATCH, F.to_date("landed_at")), table, SALES.key)
+    return valid_sales(plan, current_rows(spark, table, SALES.key))
+
+
+def product_history_build(spark: SparkSession, root: str) -> DataFrame:
+    """The product history: every catalogue snapshot merged, in order, into the stored one before it."""
+    snapshots, dates = views.dated_snapshots(Landing.read(spark, root), PRODUCTS)
+    columns = (*PRODUCTS.columns, "source_file_id")
+    state = new_run_folder(spark, "products")
+    history = scd.adopt_snapshot(snapshots.select(*columns).where(F.lit(False)), FIRST_RUN_TIME)
+    for day, time in dates.select("snapshot_date", F.col("_t").cast("string")).orderBy("snapshot_date").collect():
+        incoming = snapshots.where(F.col("snapshot_date") == F.lit(day)).select(*columns)
+        publish(scd.merge(history, incoming, time, PRODUCTS.columns[1:], PRODUCTS.key), state, "dim_product")
+        history = read_published(spark, state, "dim_product")
+    return history
+
+
+def _run_after_each_snapshot(spark: SparkSession, root: str) -> tuple[str, list[str]]:
+    """Strict runs on one state at midnight after each customer snapshot and after the last delivery."""
+    landing = Landing.read(spark, root)
+    ends = landing.files_of(CUSTOMERS).select("landed_at").unionByName(landing.files.agg(F.max("landed_at").alias("landed_at")))
+    days = ends.where("landed_at is not null").select(F.date_add(F.to_date("landed_at"), 1).alias("day")).distinct().orderBy("day")
+    state, run_ids = new_run_folder(spark, "runs"), []
+    for (day,) in days.collect():
+        midnight = f"{day} 00:00:00"
+        landed = landing.until(F.lit(midnight).cast("timestamp") - F.expr("interval 1 microsecond"))
+        run_ids.append(StrictJob(spark, landed, state, run_time=midnight).run())
+    return state, run_ids
+
+
+def strict_multi_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """The customer history that successive strict runs stored."""
+    state, _ = _run_after_each_snapshot(spark, root)
+    return gold_table(spark, state, "dim_customer")
+
+
+def quarantine_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that each of several strict runs rejected, read back from the quarantine."""
+    state, run_ids = _run_after_each_snapshot(spark, root)
+    number = F.array_position(F.array(*map(F.lit, run_ids)), F.col("run_id")).cast("int").alias("run_no")
+    schema = "dataset string, file_id bigint, line_no bigint, reasons array<string>, raw_values map<string,string>, run_id string, reject_kind string"
+    out = None
+    for d in DATASETS:
+        rows = read_or_empty(spark, StateLayout(state).quarantine(d), schema)
+        out = rows if out is None else out.unionByName(rows)
+    return out.select(number, "dataset", "reject_kind", "file_id", "line_no", "reasons", "raw_values")
+
+
 def audit_log(spark: SparkSession, root: str) -> DataFrame:
     """The audit records of a first strict run on empty state."""
     state = new_run_folder(spark, "audit")

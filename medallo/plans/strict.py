@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medallo.functions import base_name
+from medallo.functions import base_name, parse_decimal
 from medallo.operators import cleanse, marts, scd
 from medallo.operators.cleanse import REASONS, StrictSplit
 from medallo.retail import CUSTOMERS, PRODUCTS, SALES, Dataset
@@ -42,9 +42,9 @@ def stamp(rows: DataFrame, batch_id, ingested_at, source_file: bool = False) ->
     return out
 
 
-def file_batch_id(run_id: str) -> F.Column:
-    """Batch id of an ingested file: the run's id and the file id, unique per file."""
-    return F.concat(F.lit(run_id), F.lit("-f"), F.col("file_id").cast("string"))
+def file_batch_id() -> F.Column:
+    """Batch id of an ingested file: one per file, whichever run ingests it."""
+    return F.concat(F.lit("batch-f"), F.col("file_id").cast("string"))
 
 
 @dataclass(frozen=True)
@@ -106,9 +106,8 @@ def strict_gold(silver: StrictSilver, dimension: DataFrame) -> StrictGold:
 class StrictPlan:
     """The strict rules over a landing zone, as a first run on empty state at ``run_time``."""
 
-    def __init__(self, landing: Landing, run_id: str = DEFAULT_RUN_ID, run_time: str = DEFAULT_RUN_TIME):
+    def __init__(self, landing: Landing, run_time: str = DEFAULT_RUN_TIME):
         self.landing = landing
-        self.run_id = run_id
         self.run_time = run_time
         self._outcomes: dict[str, DataFrame] = {}
 
@@ -131,7 +130,7 @@ class StrictPlan:
 
     def input_rows(self, dataset: Dataset, lineage: bool = True) -> DataFrame:
         rows = self.landing.rows(dataset, self.input_files(dataset))
-        return stamp(rows, file_batch_id(self.run_id), self.run_time) if lineage else rows
+        return stamp(rows, file_batch_id(), self.run_time) if lineage else rows
 
     @cached_property
     def customers_split(self) -> StrictSplit:
@@ -224,6 +223,44 @@ def late_arrivals(plan: StrictPlan, allowed_days: int = 7) -> DataFrame:
     return out.withColumn("days_late", days).where(F.col("days_late") > allowed_days)
 
 
+def valid_sales(plan: StrictPlan, rows: DataFrame) -> DataFrame:
+    """Typed sales of ``rows`` (one per order) that pass the strict rules against the plan's parents."""
+    flagged = cleanse.parent_flags(rows, plan.customers_split.valid_keys(), plan.products_split.valid_keys())
+    tagged = flagged.withColumn(REASONS, cleanse.reasons(cleanse.strict_rules(SALES)))
+    return tagged.where(F.size(REASONS) == 0).select(*[cleanse.typed(c) for c in SALES.columns])
+
+
+def file_lineage(plan: StrictPlan) -> DataFrame:
+    """Per landed file: its outcome, how many rows were valid, invalid, duplicate or unused, and their revenue.
+
+    Unused rows never entered strict silver: those of failed and skipped files and
+    of snapshots that a later one of their feed replaced.
+    """
+    out = None
+    for split in plan.silver.splits():
+        valid = F.size(REASONS) == 0
+        line = parse_decimal("quantity") * parse_decimal("unit_price") if split.dataset is SALES else F.lit(0)
+        marks = split.rows.select("file_id", F.lit("input").alias("_k"), F.lit(0).cast("decimal(37,8)").alias("_r")).unionByName(
+            split.kept.select(
+                "file_id", F.when(valid, "valid").otherwise("invalid").alias("_k"), F.when(valid, line).otherwise(0).cast("decimal(37,8)").alias("_r")
+            )
+        )
+        counts = marks.groupBy("file_id").agg(
+            *[F.count_if(F.col("_k") == k).alias(f"_{k}") for k in ("input", "valid", "invalid")], F.sum("_r").alias("revenue")
+        )
+        part = plan.outcomes(split.dataset).join(counts, "file_id", "left").fillna(0, ["_input", "_valid", "_invalid"])
+        part = part.select(
+            "file_id", "dataset", "feed", "outcome", "row_count",
+            F.col("_valid").alias("valid_rows"),
+            F.col("_invalid").alias("invalid_rows"),
+            (F.col("_input") - F.col("_valid") - F.col("_invalid")).alias("duplicate_rows"),
+            (F.col("row_count") - F.col("_input")).alias("unused_rows"),
+            F.coalesce("revenue", F.lit(0)).cast("decimal(38,8)").alias("revenue"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def reason_summary(quarantine: DataFrame) -> DataFrame:
     """Rejected rows per dataset and reason; a row with two reasons counts under both."""
     return (

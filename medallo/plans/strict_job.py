@@ -6,24 +6,25 @@ recorded bronze. State lives in one folder (all Parquet)::
 
     bronze/<dataset>/_batch_id=<id>/    one immutable folder per ingested file
     manifest/                           one row per ingested file, appended after its bronze write
-    file_log/                           every offered file's outcome (INGESTED, SKIPPED, FAILED)
+    file_log/                           files that were not ingested (SKIPPED, FAILED)
     dead_letter/<dataset>/file_id=<id>/ whole files failing their contract, unstamped
     quarantine/<dataset>/run_id=<r>/reject_kind=<k>/  rejected rows, raw text and reasons
     audit/                              append-only audit records
     silver/, gold/                      published tables (see medallo.sinks.tables)
     runs/<run_id>/                      the run's own intermediate tables
 
-Readers of bronze follow the manifest, so a batch written by a run that
-stopped before recording it is ignored and its file is offered again. A file
-with a manifest entry is never ingested twice. Gold is published atomically
-table by table, so a stopped run leaves the previous publication current.
+A run can stop anywhere. A file counts as ingested once the manifest has it and
+as failed or skipped once the file log has it; until then it is offered again, and
+what the stopped run wrote of it is replaced, not doubled. Bronze audit records
+are derived from these two tables, so the next run adds those that are missing.
+Gold is published atomically table by table, so a stopped run leaves the previous
+publication current.
 """
 
 from __future__ import annotations
 
 import json
 import secrets
-import time
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -33,19 +34,19 @@ from pyspark.sql import functions as F
 from medallo.operators import cleanse, marts, scd
 from medallo.operators.audit import AUDIT_COLUMNS
 from medallo.operators.cleanse import StrictSplit
-from medallo.plans.strict import file_batch_id, rejected_total, stamp
+from medallo.plans.strict import file_batch_id, stamp
 from medallo.retail import CUSTOMERS, DATASETS, PRODUCTS, SALES, Dataset
-from medallo.sinks.tables import append, publish, read_or_empty, read_published
+from medallo.sinks.tables import append, publish, read_or_empty, read_published, write_batches
 from medallo.sources.fingerprint import file_checks, file_outcomes
 from medallo.sources.landing import FILE_ORDER, Landing
 
 MANIFEST_SCHEMA = (
     "file_id bigint, dataset string, feed string, landed_at timestamp, fingerprint string, "
-    "row_count bigint, batch_id string, run_id string, committed_ns bigint"
+    "row_count bigint, batch_id string, run_id string, started_at timestamp, recorded_at timestamp"
 )
 FILE_LOG_SCHEMA = (
     "file_id bigint, dataset string, feed string, landed_at timestamp, fingerprint string, "
-    "row_count bigint, outcome string, errors array<string>, run_id string"
+    "row_count bigint, outcome string, errors array<string>, run_id string, started_at timestamp, recorded_at timestamp"
 )
 AUDIT_STORE_SCHEMA = (
     "pipeline_name string, batch_id string, dataset string, stage string, status string, "
@@ -117,7 +118,10 @@ def read_audit(spark: SparkSession, state: str) -> DataFrame:
 
 
 def read_file_log(spark: SparkSession, state: str) -> DataFrame:
-    return read_or_empty(spark, StateLayout(state).file_log, FILE_LOG_SCHEMA)
+    """The recorded outcome of every file: INGESTED ones from the manifest, the others from the file log."""
+    others = read_or_empty(spark, StateLayout(state).file_log, FILE_LOG_SCHEMA)
+    ingested = read_manifest(spark, state).withColumns({"outcome": F.lit("INGESTED"), "errors": F.expr("cast(array() as array<string>)")})
+    return ingested.select(*others.columns).unionByName(others)
 
 
 def read_manifest(spark: SparkSession, state: str) -> DataFrame:
@@ -186,6 +190,30 @@ class StrictJob:
         if rows:
             self._audit(self.spark.createDataFrame(rows, AUDIT_STORE_SCHEMA))
 
+    def _missing_bronze_records(self) -> DataFrame:
+        """Audit records of ingested and failed files, of any run, that the audit table lacks.
+
+        One SUCCESS record per run and dataset with ingested files, one FAILED record per failed file.
+        """
+        known = read_audit(self.spark, self.state).where("stage = 'bronze' and status <> 'SKIPPED'")
+        known = known.select("batch_id", "dataset", "status", F.coalesce(F.col("details")["file_id"], F.lit("")).alias("_file"))
+        ingested = read_manifest(self.spark, self.state).groupBy(F.col("run_id").alias("batch_id"), "dataset").agg(
+            F.lit("SUCCESS").alias("status"), F.lit("").alias("_file"), F.sum("row_count").alias("input_rows"), F.lit(0).cast("bigint").alias("rejected_rows"),
+            F.min("started_at").alias("started_at"), F.max("recorded_at").alias("completed_at"),
+            F.to_json(F.create_map(F.lit("files"), F.count(F.lit(1)).cast("string"))).alias("details"),
+        )
+        log = read_or_empty(self.spark, self.layout.file_log, FILE_LOG_SCHEMA)
+        file_id = F.col("file_id").cast("string")
+        failed = log.where("outcome = 'FAILED'").select(
+            F.col("run_id").alias("batch_id"), "dataset", F.lit("FAILED").alias("status"), file_id.alias("_file"), F.col("row_count").alias("input_rows"),
+            F.col("row_count").alias("rejected_rows"), "started_at", F.col("recorded_at").alias("completed_at"),
+            F.to_json(F.create_map(F.lit("file_id"), file_id, F.lit("errors"), F.to_json("errors"))).alias("details"),
+        )
+        records = ingested.unionByName(failed).join(known, ["batch_id", "dataset", "status", "_file"], "left_anti")
+        return records.withColumns(
+            {"pipeline_name": F.lit(self.pipeline_name), "stage": F.lit("bronze"), "output_rows": F.col("input_rows") - F.col("rejected_rows")}
+        ).select(*AUDIT_STORE_SCHEMA_COLUMNS)
+
     def _record(self, dataset: str, stage: str, status: str, n_in: int, n_out: int, n_rej: int,
                 started: datetime, details: dict[str, str]) -> tuple:
         return (
@@ -201,21 +229,17 @@ class StrictJob:
 
     def offers(self) -> DataFrame:
         """Outcomes of the files not yet recorded, compared with the recorded content of each feed."""
-        manifest = read_manifest(self.spark, self.state)
-        log = read_or_empty(self.spark, self.layout.file_log, FILE_LOG_SCHEMA)
-        known = manifest.select("file_id").unionByName(log.select("file_id"))
-        offered = self.landing.files.join(known, "file_id", "left_anti")
+        recorded = read_file_log(self.spark, self.state)
+        offered = self.landing.files.join(recorded, "file_id", "left_anti")
         checks = file_checks(self.landing, offered)
-        history = manifest.select("feed", "landed_at", "file_id", "fingerprint").unionByName(
-            log.where(F.col("outcome") != "FAILED").select("feed", "landed_at", "file_id", "fingerprint")
-        )
+        history = recorded.where("outcome <> 'FAILED'").select("feed", "landed_at", "file_id", "fingerprint")
         outcomes = file_outcomes(checks, history).select(
             "file_id", "dataset", "feed", "file_name", "landed_at", "fingerprint", "row_count", "errors", "outcome"
         )
         return self._cut(outcomes, "outcomes")
 
     def dead_letter(self, outcomes: DataFrame) -> None:
-        """Quarantine failing files whole, audit each as FAILED, and log them (no manifest entry)."""
+        """Quarantine failing files whole, log them and audit each as FAILED (no manifest entry)."""
         started = datetime.now(timezone.utc)
         failed = outcomes.where(F.col("outcome") == "FAILED")
         # One small lookup: which datasets have failing files at all (at most three rows).
@@ -225,25 +249,15 @@ class StrictJob:
                 continue
             ids = failed.where(F.col("dataset") == d.name).select("file_id")
             rows = self.landing.raw(d).join(ids, "file_id", "left_semi")
-            # A file's folder is replaced, so a run that stopped here leaves nothing doubled.
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(self.layout.dead_letter(d))
-        details = F.to_json(F.create_map(F.lit("file_id"), F.col("file_id").cast("string"),
-                                         F.lit("errors"), F.to_json("errors")))
-        self._audit(
-            failed.select(
-                F.lit(self.pipeline_name).alias("pipeline_name"), F.lit(self.run_id).alias("batch_id"), "dataset",
-                F.lit("bronze").alias("stage"), F.lit("FAILED").alias("status"), F.col("row_count").alias("input_rows"),
-                F.lit(0).cast("bigint").alias("output_rows"), F.col("row_count").alias("rejected_rows"),
-                F.lit(started).alias("started_at"), F.current_timestamp().alias("completed_at"), details.alias("details"),
-            )
-        )
-        self._log(failed)
+            write_batches(rows, self.layout.dead_letter(d), ["file_id"])
+        self._log(failed, started)
+        self._audit(self._missing_bronze_records())
 
-    def _log(self, outcomes: DataFrame) -> None:
+    def _log(self, outcomes: DataFrame, started: datetime) -> None:
         append(
             outcomes.select(
                 "file_id", "dataset", "feed", "landed_at", "fingerprint", "row_count", "outcome", "errors",
-                F.lit(self.run_id).alias("run_id"),
+                F.lit(self.run_id).alias("run_id"), F.lit(started).alias("started_at"), F.current_timestamp().alias("recorded_at"),
             ).coalesce(1),
             self.layout.file_log,
         )
@@ -257,50 +271,46 @@ class StrictJob:
         file per bucket, and a file holding a large share of the data is still
         written by many tasks.
         """
+        started = datetime.now(timezone.utc)
         ingested = outcomes.where((F.col("dataset") == dataset.name) & (F.col("outcome") == "INGESTED"))
         rows = self.landing.rows(dataset, ingested, extra=("file_name", "row_count"))
         buckets = F.greatest(F.lit(1), F.ceil(F.col("row_count") / F.lit(BRONZE_FILE_ROWS)))
         stamped = (
-            stamp(rows, file_batch_id(self.run_id), self.run_time, source_file=True)
+            stamp(rows, file_batch_id(), self.run_time, source_file=True)
             .withColumn("_bucket", F.pmod(F.col("line_no"), buckets))
             .repartition("_batch_id", "_bucket")
             .drop("landed_at", "row_count", "_bucket")
         )
-        append(stamped, self.layout.bronze(dataset), ["_batch_id"])
+        write_batches(stamped, self.layout.bronze(dataset), ["_batch_id"])
         entries = ingested.select(
             "file_id", "dataset", "feed", "landed_at", "fingerprint", "row_count",
-            file_batch_id(self.run_id).alias("batch_id"), F.lit(self.run_id).alias("run_id"),
-            F.lit(time.time_ns()).cast("bigint").alias("committed_ns"),
+            file_batch_id().alias("batch_id"), F.lit(self.run_id).alias("run_id"),
+            F.lit(started).alias("started_at"), F.current_timestamp().alias("recorded_at"),
         )
         append(entries.coalesce(1), self.layout.manifest)
 
     def bronze_audit(self, outcomes: DataFrame, started: datetime) -> None:
-        """One bronze record per dataset: SUCCESS when files were ingested, else SKIPPED."""
+        """Log the skipped files; one bronze record per dataset: SUCCESS when files were ingested, else SKIPPED."""
+        self._log(outcomes.where("outcome = 'SKIPPED'"), started)
         manifest = read_manifest(self.spark, self.state)
-        ingested = {
-            r["dataset"]: (r["files"], r["rows"])
-            for r in outcomes.where(F.col("outcome") == "INGESTED")
-            .groupBy("dataset")
-            .agg(F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("rows"))
-            .collect()
-        }
-        records = []
+        ingested = {r["dataset"] for r in manifest.where(F.col("run_id") == self.run_id).select("dataset").distinct().collect()}
+        records = self._missing_bronze_records()
+        skipped = []
         for d in DATASETS:
-            files, rows = ingested.get(d.name, (0, 0))
-            if files:
-                records.append(self._record(d.name, "bronze", "SUCCESS", rows, rows, 0, started, {"files": str(files)}))
-            else:
+            if d.name not in ingested:
                 total = strict_input_entries(manifest, d).agg(F.sum("row_count")).first()[0] or 0
-                records.append(self._record(d.name, "bronze", "SKIPPED", total, total, 0, started, {"reason": "unchanged"}))
-        self._audit_rows(records)
-        self._log(outcomes.where(F.col("outcome") != "FAILED"))
+                skipped.append(self._record(d.name, "bronze", "SKIPPED", total, total, 0, started, {"reason": "unchanged"}))
+        self._audit(records.unionByName(self.spark.createDataFrame(skipped, AUDIT_STORE_SCHEMA)))
 
     def _materialize(self, split: StrictSplit) -> StrictSplit:
         kept = self._cut(split.kept, f"kept_{split.dataset.name}")
         return StrictSplit(split.dataset, split.rows, kept)
 
-    def silver(self) -> tuple[StrictSplit, StrictSplit, StrictSplit, DataFrame]:
-        """Split the recorded bronze into valid, invalid and duplicate rows; write and audit them."""
+    def silver(self) -> tuple[StrictSplit, StrictSplit, StrictSplit, int]:
+        """Split the recorded bronze into valid, invalid and duplicate rows; write and audit them.
+
+        Returns the three splits and the number of rejected rows.
+        """
         manifest = read_manifest(self.spark, self.state)
 
         def rows(d: Dataset) -> DataFrame:
@@ -312,16 +322,15 @@ class StrictJob:
         c = self._materialize(cleanse.split_customers(rows(CUSTOMERS)))
         p = self._materialize(cleanse.split_products(rows(PRODUCTS)))
         s = self._materialize(cleanse.split_sales(rows(SALES), c, p))
-        counts_frames = []
+        rejected = 0
         records = []
         for split in (c, p, s):
             d = split.dataset
             q = cleanse.quarantine_rows(split).withColumn("run_id", F.lit(self.run_id))
             append(q, self.layout.quarantine(d), ["run_id", "reject_kind"])
             publish(split.valid, self.layout.silver, d.name)
-            counts = cleanse.silver_counts(split)
-            counts_frames.append(counts)
-            n = counts.first()
+            n = cleanse.silver_counts(split).first()
+            rejected += n["rejected_rows"]
             records.append(
                 self._record(
                     d.name, "silver", "SUCCESS", n["input_rows"], n["output_rows"], n["rejected_rows"], started,
@@ -330,10 +339,9 @@ class StrictJob:
             )
             started = datetime.now(timezone.utc)
         self._audit_rows(records)
-        counts = counts_frames[0].unionByName(counts_frames[1]).unionByName(counts_frames[2])
-        return c, p, s, counts
+        return c, p, s, rejected
 
-    def gold(self, c: StrictSplit, p: StrictSplit, s: StrictSplit, counts: DataFrame) -> None:
+    def gold(self, c: StrictSplit, p: StrictSplit, s: StrictSplit, rejected: int) -> None:
         """Merge the customer history, build the fact and publish the six gold tables."""
         gold = self.layout.gold
         incoming = c.valid.select(*CUSTOMERS.columns)
@@ -351,10 +359,8 @@ class StrictJob:
         fact = read_published(self.spark, gold, "fact_sales")
         publish(marts.daily_revenue(fact), gold, "daily_revenue")
         publish(marts.revenue_by_category(fact), gold, "revenue_by_category")
-        rejected = self.spark.createDataFrame(
-            [(int(rejected_total(counts).first()["rejected_rows"]),)], "rejected_rows bigint"
-        )
-        publish(marts.strict_kpis(fact, rejected).coalesce(1), gold, "kpis")
+        total = self.spark.createDataFrame([(rejected,)], "rejected_rows bigint")
+        publish(marts.strict_kpis(fact, total).coalesce(1), gold, "kpis")
 
     def run(self, until: str | None = None) -> str:
         """Run every step in order; with ``until``, stop right after that step. Returns the run id."""
@@ -370,9 +376,9 @@ class StrictJob:
             self._stop(f"bronze:{d.name}", until)
         self.bronze_audit(outcomes, started)
         self._stop("bronze", until)
-        c, p, s, counts = self.silver()
+        c, p, s, rejected = self.silver()
         self._stop("silver", until)
-        self.gold(c, p, s, counts)
+        self.gold(c, p, s, rejected)
         return self.run_id
 
 

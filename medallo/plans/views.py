@@ -21,14 +21,16 @@ from medallo.plans.strict import (
     DEFAULT_RUN_TIME,
     StrictPlan,
     conflicting_duplicates as _conflicts,
+    file_lineage,
     late_arrivals,
     orphan_sales,
     reason_summary,
     sale_columns,
     sales_lost_to_parent_rejects as _lost,
     stamp,
+    valid_sales,
 )
-from medallo.retail import CUSTOMERS, PRODUCTS, SALES, SCD_KEY
+from medallo.retail import CUSTOMERS, PRODUCTS, SALES, Dataset
 from medallo.sources.fingerprint import file_checks, file_outcomes, last_ingested_per_feed
 from medallo.sources.landing import Landing
 from medallo.session import use_utc
@@ -250,11 +252,12 @@ def _until_frame(landing: Landing, cutoff: DataFrame) -> Landing:
 def silver_cdc_merge(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales where the last ingested row of each order wins, then strict validity applies."""
     plan = _strict(spark, root)
-    last = keep_last(plan.input_rows(SALES), SALES.key)
-    parents = plan.silver
-    flagged = cleanse.parent_flags(last, parents.customers.valid_keys(), parents.products.valid_keys())
-    tagged = flagged.withColumn(REASONS, cleanse.reasons(cleanse.strict_rules(SALES)))
-    return tagged.where(F.size(REASONS) == 0).select(*[cleanse.typed(c) for c in SALES.columns])
+    return valid_sales(plan, keep_last(plan.input_rows(SALES), SALES.key))
+
+
+def file_lineage_report(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every landed file's rows, and the revenue they brought."""
+    return file_lineage(_strict(spark, root))
 
 
 # Type-2 customer dimension.
@@ -302,39 +305,38 @@ def dimension_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     return scd.integrity_problems(_stored_versions(spark, root))
 
 
-def customer_snapshots(landing: Landing) -> tuple[DataFrame, DataFrame]:
-    """Dated customer snapshots for history building, and the list of snapshot dates.
+def dated_snapshots(landing: Landing, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
+    """Dated snapshots of a dataset for history building, and the snapshot dates with their times.
 
-    A snapshot date is a UTC date on which customer files landed; its effective
-    time is the earliest arrival that day. Its incoming customers are the strict
-    rules (first row per key, id, email and signup date required) applied to that
-    day's files that pass their contract.
+    A snapshot date is a UTC date on which files of the dataset landed; its
+    effective time ``_t`` is the earliest arrival that day. Its incoming rows are the
+    strict rules (first row per key, required values) applied to that day's files
+    that pass their contract; ``source_file_id`` is the file of the row.
     """
-    files = landing.files_of(CUSTOMERS).withColumn("snapshot_date", F.to_date("landed_at"))
+    files = landing.files_of(dataset).withColumn("snapshot_date", F.to_date("landed_at"))
     dates = files.groupBy("snapshot_date").agg(F.min("landed_at").alias("_t"))
-    passing = file_checks(landing, files.select(*landing.files.columns)).where("passes").select("file_id")
+    passing = file_checks(landing, datasets=(dataset,)).where("passes").select("file_id")
     day_files = files.join(passing, "file_id", "left_semi").select("file_id", "landed_at", "snapshot_date")
-    rows = landing.rows(CUSTOMERS, day_files, extra=("snapshot_date",))
-    kept = keep_first(rows, ["snapshot_date", SCD_KEY])
-    rules = cleanse.strict_rules(CUSTOMERS)
-    valid = kept.where(F.size(cleanse.reasons(rules)) == 0)
-    snapshots = valid.select("snapshot_date", *[cleanse.typed(c) for c in CUSTOMERS.columns]).join(dates, "snapshot_date")
-    return snapshots, dates.select("snapshot_date")
+    rows = landing.rows(dataset, day_files, extra=("snapshot_date",))
+    kept = keep_first(rows, ["snapshot_date", dataset.key])
+    valid = kept.where(F.size(cleanse.reasons(cleanse.strict_rules(dataset))) == 0)
+    typed = [cleanse.typed(c) for c in dataset.columns]
+    return valid.select("snapshot_date", *typed, F.col("file_id").alias("source_file_id")).join(dates, "snapshot_date"), dates
 
 
 def scd2_history_build(spark: SparkSession, root: str) -> DataFrame:
-    snapshots, _ = customer_snapshots(_landing(spark, root))
+    snapshots, _ = dated_snapshots(_landing(spark, root), CUSTOMERS)
     return scd.history_from_snapshots(snapshots)
 
 
 def scd2_change_summary(spark: SparkSession, root: str) -> DataFrame:
-    snapshots, dates = customer_snapshots(_landing(spark, root))
+    snapshots, dates = dated_snapshots(_landing(spark, root), CUSTOMERS)
     return scd.change_summary(scd.snapshot_labels(snapshots), dates)
 
 
 def fact_sales_as_of_version(spark: SparkSession, root: str) -> DataFrame:
     landing = _landing(spark, root)
-    snapshots, _ = customer_snapshots(landing)
+    snapshots, _ = dated_snapshots(landing, CUSTOMERS)
     versions = scd.history_from_snapshots(snapshots)
     sales = StrictPlan(landing).silver.sales.valid
     return scd.as_of_versions(sales, versions)

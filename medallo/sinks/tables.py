@@ -30,6 +30,11 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
+def write_batches(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write each partition of ``df`` whole: what an unfinished attempt left of it goes, others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when nothing was written yet."""
     try:
