@@ -17,8 +17,8 @@ from medallo.llm.storage import stored
 PARTS, CODES = 8, 64
 # Vectors of one inverted list, and vectors that search it, that one task compares at once.
 BLOCK = 1024
-# Vectors that are placed in lists, and pairs whose cosine is computed, at once.
-ROWS_AT_ONCE, PAIRS_AT_ONCE = 2048, 1 << 15
+# Vectors that are placed in lists, numbers in a batch of placed ones, and pairs whose cosine is computed, at once.
+ROWS_AT_ONCE, NUMBERS_AT_ONCE, PAIRS_AT_ONCE = 2048, 1 << 20, 1 << 15
 
 
 @dataclass
@@ -81,7 +81,7 @@ def _units(column: pa.Array) -> np.ndarray:
 ROW = "label string, cell int, search boolean, node long, n long, vector array<double>"
 
 
-def _list_batches(batches: Iterator[pa.RecordBatch], model: Quantiser, reach: float, probes: int) -> Iterator[pa.RecordBatch]:
+def _list_batches(batches: Iterator[pa.RecordBatch], model: Quantiser, reach: float) -> Iterator[pa.RecordBatch]:
     """Each vector once as a member of its list, and once for every list it searches."""
     squares = (model.centres**2).sum(axis=1)
     gaps = np.sqrt(np.maximum(squares[:, None] + squares[None] - 2 * model.centres @ model.centres.T, 0))
@@ -92,22 +92,23 @@ def _list_batches(batches: Iterator[pa.RecordBatch], model: Quantiser, reach: fl
         # How far each vector is from the border between its own list and another.
         border = (near - near[np.arange(len(units)), own][:, None]) / np.maximum(2 * gaps[own], 1e-12)
         border[np.arange(len(units)), own] = -1
-        k = min(probes, border.shape[1])
-        closest = np.argpartition(border, k - 1, axis=1)[:, :k]
-        row, at = np.nonzero(np.take_along_axis(border, closest, axis=1) <= reach)
-        rows = np.concatenate([np.arange(len(units)), row])
-        take = pa.array(rows)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("label").take(take),
-                pa.array(np.concatenate([own, closest[row, at]]).astype(np.int32)),
-                pa.array(np.arange(len(rows)) >= len(units)),
-                batch.column("node").take(take),
-                batch.column("n").take(take),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * units.shape[1]), pa.array(units[rows].ravel())),
-            ],
-            ["label", "cell", "search", "node", "n", "vector"],
-        )
+        row, cell = np.nonzero(border <= reach)
+        rows, cells = np.concatenate([np.arange(len(units)), row]), np.concatenate([own, cell]).astype(np.int32)
+        search = np.arange(len(rows)) >= len(units)
+        step = max(1, NUMBERS_AT_ONCE // units.shape[1])
+        for part in (slice(at, at + step) for at in range(0, len(rows), step)):
+            take = pa.array(rows[part])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("label").take(take),
+                    pa.array(cells[part]),
+                    pa.array(search[part]),
+                    batch.column("node").take(take),
+                    batch.column("n").take(take),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(take) + 1, dtype=np.int32) * units.shape[1]), pa.array(units[rows[part]].ravel())),
+                ],
+                ["label", "cell", "search", "node", "n", "vector"],
+            )
 
 
 def _comparer(model: Quantiser, cosine: float) -> Callable[[pa.Table], pa.Table]:
@@ -156,7 +157,6 @@ def link_vectors(
     max_sample: int = 20_000,
     per_list: int = 512,
     max_lists: int = 1024,
-    probes: int = 8,
     vec_id: str = "vec_id",
     vector: str = "embedding",
     label: str = "label",
@@ -164,9 +164,10 @@ def link_vectors(
     """Links between vectors of one label whose cosine is ``cosine`` or more, and the groups they form.
 
     The centres and codebooks are fitted to at most ``max_sample`` vectors; every vector
-    is indexed and searches. It searches its own list and up to ``probes`` - 1 others
-    whose border is nearer than four deviations of the way to a partner, taken in a
-    random direction. Equal vectors are compared once.
+    is indexed and searches. It searches its own list and all others whose border is
+    nearer than four deviations of the way to a partner, taken in a random direction.
+    Lists are kept per label, so the largest label sets their number. Equal vectors are
+    compared once.
 
     Returns one row per row of ``vectors``: vec_id, n_links, component_id (smallest id
     reachable, its own included), kept. Vectors that are null, zero, hold null or
@@ -190,9 +191,10 @@ def link_vectors(
     if sizes:
         fitting = distinct.where(F.size("vector") == sizes["size"])
         sample = fitting.orderBy(F.xxhash64("node")).limit(max_sample).select("vector").toArrow().column("vector").combine_chunks()
-        model = fit(_units(sample), min(max_lists, sizes["count"] // per_list + 1))
+        largest = fitting.groupBy("label").count().agg(F.max("count")).first()[0]
+        model = fit(_units(sample), min(max_lists, largest // per_list + 1))
         reach = 4 * np.sqrt(max(0.0, 2 - 2 * cosine)) / np.sqrt(sizes["size"])
-        lists = fitting.select("label", "node", "n", "vector").mapInArrow(partial(_list_batches, model=model, reach=reach, probes=probes), ROW)
+        lists = fitting.select("label", "node", "n", "vector").mapInArrow(partial(_list_batches, model=model, reach=reach), ROW)
         lists = stored(lists, "lists")
         # Large lists are cut into blocks of members and of searchers; every pair of blocks is one group.
         blocks = [F.ceil(F.count(F.when(F.col("search") == s, 1)) / BLOCK).alias(name) for s, name in ((False, "members"), (True, "searchers"))]

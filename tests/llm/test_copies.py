@@ -119,3 +119,16 @@ def test_similar_vectors(spark):
     assert (found <= linked.sum(axis=1)).all() and found.sum() >= 0.9 * linked.sum() > 0
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i, _, _ in odd)
     assert vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_vectors_find_partners_across_many_lists(spark):
+    random = np.random.default_rng(5)
+    base, aside = random.normal(size=(2, 2050, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = np.concatenate([base, 0.931 * base + np.sqrt(1 - 0.931**2) * aside])  # each with one partner just near enough
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>, label int")
+    got = vectors.link_vectors(table, max_sample=1100, per_list=4).collect()  # 1,024 lists
+    assert sum(r["n_links"] for r in got) >= 0.999 * len(rows)
+    assert sum(r["component_id"] == r["vec_id"] % len(base) for r in got) >= 0.999 * len(rows)
