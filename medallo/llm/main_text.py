@@ -1,4 +1,4 @@
-"""Main text of web pages, told from boilerplate by markup and by a suffix array over each host's pages."""
+"""Main text of web pages, told from boilerplate by markup and by the sorted suffixes of each host's pages."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from collections.abc import Iterator
 from functools import partial
 from html import unescape
 
-import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medallo.llm.arrow import slices
+from medallo.llm.storage import stored
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s>/]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
 # Elements whose content is never main text, and those that are skipped unparsed.
@@ -31,6 +32,7 @@ NAMED_ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|main)(?:-?(
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # A passage of this many words on two different pages of a host is boilerplate.
 REPEATED_WORDS = 8
+# Pages whose suffixes one task holds at once.
 PAGES_AT_ONCE = 256
 
 
@@ -98,53 +100,38 @@ def _page_batches(batches: Iterator[pa.RecordBatch], settled: bool) -> Iterator[
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), column], names).filter(mask)
 
 
-def repeated_words(words: np.ndarray, page: np.ndarray, length: int = REPEATED_WORDS) -> np.ndarray:
-    """Marks the words inside passages of ``length`` or more that different pages share.
+def _suffixes(host: str, words: list[str]) -> list[bytes]:
+    """Digests of the first words of a block's suffixes, as many as make a passage; of one host alone."""
+    starts = range(len(words) - REPEATED_WORDS + 1)
+    return [xxhash.xxh3_128_digest("\n".join((host, *words[i : i + REPEATED_WORDS]))) for i in starts]
 
-    ``words`` holds a number per word of all pages one after another, 0 between blocks;
-    ``page`` the page of each. The suffixes are sorted by doubling prefixes up to
-    ``length`` words; neighbours in the array with equal prefixes repeat a passage.
-    """
-    rank, have = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
-    while have < length:
-        step = min(have, length - have)
-        after = np.concatenate([rank[step:], np.full(step, -1)]) + 1
-        rank, have = np.unique(rank * (len(rank) + 2) + after, return_inverse=True)[1], have + step
-    suffixes = np.lexsort((page, rank))
-    gaps = np.cumsum(np.concatenate([[0], words == 0]))
-    whole = np.zeros(len(words), bool)
-    if len(words) >= length:
-        whole[: len(words) - length + 1] = gaps[length:] == gaps[:-length]
-    first = np.concatenate([[True], rank[suffixes[1:]] != rank[suffixes[:-1]]])
-    starts = np.flatnonzero(first)
-    ends = np.append(starts[1:], len(suffixes)) - 1
-    shared = page[suffixes[starts]] != page[suffixes[ends]]
-    hits = suffixes[np.repeat(shared, ends - starts + 1)]
-    hits = hits[whole[hits]]
-    cover = np.bincount(hits, minlength=len(words) + 1) - np.bincount(np.minimum(hits + length, len(words)), minlength=len(words) + 1)
-    return np.cumsum(cover)[: len(words)] > 0
-
-
-def _unique_runs(table: pa.Table) -> pa.Table:
-    """The text of some pages of one host without the passages that they share."""
-    pages = table.column("blocks").to_pylist()
-    texts: dict[str, int] = {}
-    same = [texts.setdefault("\n".join(p), len(texts)) for p in pages]  # a page and its copy are one page
-    numbers: dict[str, int] = {}
-    words, page = [0], [-1]
-    for blocks_, number in zip(pages, same, strict=True):
-        for block in blocks_:
-            own = [numbers.setdefault(w, len(numbers) + 1) for w in block.split(" ")]
-            words += [*own, 0]
-            page += [number] * (len(own) + 1)
-    gone = repeated_words(np.array(words), np.array(page)).tolist()
-    at, out = 1, []
-    for blocks_ in pages:
+
+def _suffix_groups(table: pa.Table) -> pa.Table:
+    """Each different suffix of some pages once, with the lowest and highest number of a page that has it."""
+    pages: dict[bytes, tuple[int, int]] = {}
+    for host, blocks_ in zip(table.column("host").to_pylist(), table.column("blocks").to_pylist(), strict=True):
+        page = xxhash.xxh3_64_intdigest("\n".join(blocks_)) >> 1  # a page and its copy are one page
+        for suffix in {s for block in blocks_ for s in _suffixes(host, block.split(" "))}:
+            low, high = pages.get(suffix, (page, page))
+            pages[suffix] = min(low, page), max(high, page)
+    part = pa.array([table.column("part")[0].as_py()] * len(pages), pa.int64())
+    ends = [pa.array([p[i] for p in pages.values()], pa.int64()) for i in (0, 1)]
+    return pa.table([part, pa.array(list(pages), pa.binary()), *ends], ["part", "suffix", "low", "high"])
+
+
+def _unique_runs(table: pa.Table, repeated: pa.Table) -> pa.Table:
+    """The text of some pages without the passages that start one of the ``repeated`` suffixes."""
+    shared, out = set(repeated.column("suffix").to_pylist()), []
+    for host, blocks_ in zip(table.column("host").to_pylist(), table.column("blocks").to_pylist(), strict=True):
         kept = []
         for block in blocks_:
-            own = block.split(" ")
-            kept.append(" ".join(w for w, g in zip(own, gone[at : at + len(own)], strict=True) if not g))
-            at += len(own) + 1
+            words, end, own = block.split(" "), 0, []
+            starts = {i for i, s in enumerate(_suffixes(host, words)) if s in shared}
+            for i, word in enumerate(words):
+                end = i + REPEATED_WORDS if i in starts else end
+                if i >= end:
+                    own.append(word)
+            kept.append(" ".join(own))
         out.append("\n".join(k for k in kept if k))
     return pa.table({"page_id": table.column("page_id"), "url": table.column("url"), "text": pa.array(out, pa.string())})
 
@@ -154,10 +141,9 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     comments go by their elements and names. Where an article is marked, its blocks are
-    the text, also if other pages have them. Where none is, a suffix array over pages of
-    the same host finds the passages they share, and what only one page has is kept.
-    Large hosts are compared in parts of about 256 pages: what stands on most pages of
-    a host stands on several of any part.
+    the text, also if other pages have them. Where none is, the suffixes of all pages of
+    the same host are brought together by their first words, which finds the passages
+    that any two pages share; what only one page has is kept.
 
     Returns one row per row of ``pages``: page_id, url, text (empty if there is none or
     html is null).
@@ -167,7 +153,13 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
     settled = rows.mapInArrow(partial(_page_batches, settled=True), f"page_id {kind}, url string, text string")
     others = rows.mapInArrow(partial(_page_batches, settled=False), f"page_id {kind}, url string, blocks array<string>")
     others = others.withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)))
-    sizes = others.groupBy("host").agg(F.ceil(F.count("*") / PAGES_AT_ONCE).alias("parts"))
-    parts = others.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
-    unique = parts.select("host", "part", "page_id", "url", "blocks").groupBy("host", "part").applyInArrow(_unique_runs, f"page_id {kind}, url string, text string")
+    others = stored(others.withColumn("row", F.monotonically_increasing_id()), "unmarked-pages")
+    count = others.count()
+    if not count:
+        return settled
+    parts = others.withColumn("part", F.pmod("row", F.lit(count // PAGES_AT_ONCE + 1))).select("part", "host", "page_id", "url", "blocks")
+    suffixes = stored(parts.groupBy("part").applyInArrow(_suffix_groups, "part long, suffix binary, low long, high long"), "suffixes")
+    repeated = suffixes.groupBy("suffix").agg(F.min("low").alias("first"), F.max("high").alias("last")).where("first < last")
+    repeated = suffixes.join(repeated, "suffix", "left_semi").select("part", "suffix")
+    unique = parts.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(_unique_runs, f"page_id {kind}, url string, text string")
     return settled.unionByName(unique)
