@@ -28,7 +28,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Candidates: unbroken strings of letters with digits, and chains of seven or more digits.
-SECRET = re.compile(r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{10,}+(?![.@])")
+SECRET = re.compile(r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{10,}+(?!@|\.\w)")
 NUMBER = re.compile(r"(?<![\w.+])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}+(?!\w)")
 
 # Words that announce a value of each kind.
