@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from html import unescape
@@ -28,6 +29,8 @@ NAMED_ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav\w*|header|footer|cookies?|consent|notice|popup|modal|comments?|replies|"
     r"disqus|share|sharing|social|newsletter|subscribe|related|breadcrumbs?|widget)(?:$|[\s_-])"
 )
+# Names that tell whether a page has such a part, not that the element is one.
+TOLD_OF = re.compile(r"(?<![^\s_-])(?:no|has|with|without)[_-]\S*")
 NAMED_ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|main)(?:-?(?:body|content|text))?(?:$|\s)")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # A passage of this many words on two different pages of a host is boilerplate.
@@ -38,17 +41,20 @@ PAGES_AT_ONCE = 256
 
 def blocks(html: str) -> list[tuple[bool, str]]:
     """Text blocks in page order without marked boilerplate; true where markup says it is the article."""
-    out: list[tuple[bool, str]] = []
-    stack: list[tuple[str, bool, bool]] = []
+    out: list[tuple[bool, str, tuple[int, ...]]] = []
+    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = []
     parts: list[str] = []
     aside = article = False
+    # Elements around the current place that are named like boilerplate, and all such that hold an article.
+    around: tuple[int, ...] = ()
+    holders: set[int] = set()
     at = 0
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            out.append((article, text))
+            out.append((article, text, around))
 
     while at < len(html):
         tag = TAG.search(html, at)
@@ -76,11 +82,28 @@ def blocks(html: str) -> list[tuple[bool, str]]:
             if name == "p" and any(s[0] == "p" for s in stack[-3:]):  # an open paragraph ends where the next begins
                 stack.pop(max(i for i, s in enumerate(stack) if s[0] == "p"))
             named = " ".join("".join(m) for m in NAMES.findall(tag[3])).lower() if tag[3] else ""
-            out_of_text = name in ASIDE or bool(named and name != "body" and NAMED_ASIDE.search(named))
-            stack.append((name, aside or out_of_text, article or name in ARTICLE or bool(named and NAMED_ARTICLE.search(named))))
-        aside, article = stack[-1][1:] if stack else (False, False)
+            like_aside = bool(named and name not in ("body", "main") and NAMED_ASIDE.search(TOLD_OF.sub("", named)))
+            if name in ARTICLE and not aside and not like_aside:
+                holders.update(around)
+            own = article or name in ARTICLE or bool(named and NAMED_ARTICLE.search(named))
+            stack.append((name, aside or name in ASIDE, own, (*around, at) if like_aside else around))
+        aside, article, around = stack[-1][1:] if stack else (False, False, ())
     end_block()
-    return out
+    return _without_named_asides(out, holders)
+
+
+def _without_named_asides(found: list[tuple[bool, str, tuple[int, ...]]], holders: set[int]) -> list[tuple[bool, str]]:
+    """The blocks outside elements named like boilerplate, unless such an element wraps the page's article.
+
+    Related pages and comments can be marked as articles too. They lie deeper in such
+    elements than the page's own article, which has the most text.
+    """
+    found = [f for f in found if holders.issuperset(f[2])]
+    sizes: Counter[int] = Counter()
+    for article, text, around in found:
+        sizes[len(around)] += len(text) if article else 0
+    depth = max(sorted(sizes), key=sizes.__getitem__, default=0)
+    return [(article, text) for article, text, around in found if len(around) <= depth]
 
 
 def _settled(found: list[tuple[bool, str]]) -> str | None:
