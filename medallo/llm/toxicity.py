@@ -22,11 +22,18 @@ LEET = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i", "*": "aeiou",
 }
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”„«»‘’…¡¿–—"
-# Single characters parted by one and the same kind of gap: a word spelled with spaces or marks.
-SPELLED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*~][^\W_]){2,}(?!\w)")
+# Marks before a word; these two signs rather begin it.
+OPENING = MARKS.replace("$", "").replace("@", "")
+# Single characters parted by one and the same kind of mark: a word spelled with marks.
+SPELLED = re.compile(r"(?<!\S)[^\W_](?:[.\-_*~][^\W_]){2,}(?!\w)")
+# A gap between words, or several with single characters between them.
+GAPS = re.compile(r" (?:\S )*")
+# Stands for a gap inside a word.
+JOIN = "\0"
+JOINED = re.compile(r"[^ \0]*\0[^ ]*")
 LONG_RUN = re.compile(r"([^\W\d_])\1\1+")
-# Costs in nats: a sign read as a letter, a sign left out, and a run of one letter written short.
-AS_LETTER, LEFT_OUT, SHORTENED = 1.0, 7.0, 0.5
+# Costs in nats: a sign read as a letter, a sign left out, a run of one letter written short, and a gap inside a word.
+AS_LETTER, LEFT_OUT, SHORTENED, IN_WORD = 1.0, 7.0, 0.5, 2.0
 SYMBOLS = 28  # a boundary, a-z, any other letter
 CACHED_WORDS = 400_000
 FEATURE_BITS = 24
@@ -69,13 +76,16 @@ def restore(word: str, costs: np.ndarray) -> str:
     """The likeliest plain word behind ``word``: the cheapest path through its lattice of readings.
 
     Each character can be itself, a letter it stands for or a mark to leave out; a run
-    of three or more equal letters stands for one or two.
+    of three or more equal letters stands for one or two. A space is the boundary of two
+    words, or ``JOIN`` where it parts one.
     """
     lattice: list[list[tuple[str, float]]] = []
     for run in re.finditer(r"(.)\1*", word, re.DOTALL):
         char, times = run[1], len(run[0])
         if char.isalpha():
             lattice += [[(char, SHORTENED), (char * 2, SHORTENED)]] if times > 2 else [[(char, 0.0)]] * times
+        elif char == " ":
+            lattice += [[(" ", 0.0), (JOIN, IN_WORD)]] * times
         else:
             lattice += [[(c, AS_LETTER) for c in LEET.get(char, "")] + [("", LEFT_OUT)]] * times
     paths = {(0, 0): (0.0, None)}
@@ -84,7 +94,7 @@ def restore(word: str, costs: np.ndarray) -> str:
         for (a, b), (cost, path) in paths.items():
             for reading, price in readings:
                 x, y, total = a, b, cost + price
-                for char in reading:
+                for char in reading if reading != JOIN else "":
                     c = ord(char) - 96 if "a" <= char <= "z" else 27 if char != " " else 0
                     total += costs[x, y, c]
                     x, y = y, c
@@ -98,9 +108,32 @@ def restore(word: str, costs: np.ndarray) -> str:
     return "".join(reversed(out)).strip()
 
 
+def _joined(text: str, costs: np.ndarray, known: dict[str, str]) -> set[str]:
+    """Words of ``text`` that gaps part, written in one.
+
+    The letter model sees two symbols back, so what a gap is depends on the two
+    characters before and after it, and on single characters between further gaps.
+    ``known`` remembers the gaps read before.
+    """
+    text = " ".join(text.replace(JOIN, " ").split())
+
+    def read(gaps: re.Match) -> str:
+        start, end = gaps.span()
+        around = text[max(0, start - 2) : end + 2]
+        found = known.get(around)
+        if found is None:
+            kinds = iter([c for c in restore(around, costs) if c in (" ", JOIN)])
+            found = "".join(next(kinds, " ") if c == " " else c for c in gaps[0])
+            if len(around) < 16:
+                known[around] = found
+        return found
+
+    return {w.replace(JOIN, "") for w in JOINED.findall(GAPS.sub(read, text))}
+
+
 def plain_word(word: str, costs: np.ndarray) -> str:
     """The word without the marks around it, restored where it looks disguised."""
-    core = word.strip(MARKS)
+    core = word.lstrip(OPENING).rstrip(MARKS)
     if len(core) > 1 and core.isalpha():
         return restore(core, costs) if LONG_RUN.search(core) else core
     return restore(word, costs) if any(c.isalpha() for c in word) or len(word) < 16 else ""
@@ -119,11 +152,15 @@ class _Reader:
         self.costs, self.wanted = costs, wanted
         self.met: set[str] = set()
         self.found: dict[str, list[int]] = {}
+        self.gaps: dict[str, str] = {}
 
     def read(self, text: str) -> set[int]:
         text = text.lower()
         words = set(text.split())
         words.update(re.sub(r"[\W_]", "", m[0]) for m in SPELLED.finditer(text))
+        if len(self.gaps) > CACHED_WORDS:
+            self.gaps = {}
+        words |= _joined(text, self.costs, self.gaps)
         if len(self.met) > CACHED_WORDS:
             self.met, self.found = set(), {}
         for word in words - self.met:
