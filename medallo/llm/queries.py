@@ -5,7 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallo.llm import exact_dedup, language, main_text, mixing, pieces, private_data, repeats, simhash, toxicity, vectors
+from medallo.llm import (
+    exact_dedup,
+    hard_negatives,
+    language,
+    main_text,
+    mixing,
+    pieces,
+    private_data,
+    repeats,
+    simhash,
+    toxicity,
+    url_filter,
+    vectors,
+    whitening,
+)
+
+URL_RULES = (
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +106,27 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return main_text.extract(_table(spark, folder, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector counts under the next label."""
+    rows = _table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", label), F.coalesce(F.col("vec_id") % 100 == 0, F.lit(False)))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may stay, by rule or else by the look of it."""
+    model = url_filter.learn_urls(url_filter.sample_labels(spark))
+    judged = url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES, model)
+    return judged.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the first four principal components, one row per component."""
+    white = whitening.whiten(_table(spark, folder, "embeddings"), components=4)
+    each = white.select("*", F.posexplode("whitened").alias("at", "value"))
+    return each.select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), "n", "deviation",
+        F.col("value").alias("whitened"), F.get("explained", F.col("at")).alias("explained"), "identity_error",
+    )
