@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +26,16 @@ LEET = {
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”„«»‘’…¡¿–—"
 # Marks before a word; these two signs rather begin it.
 OPENING = MARKS.replace("$", "").replace("@", "")
-# Single characters parted by one and the same kind of mark: a word spelled with marks.
-SPELLED = re.compile(r"(?<!\S)[^\W_](?:[.\-_*~][^\W_]){2,}(?!\w)")
-# A gap between words, or several with single characters between them.
-GAPS = re.compile(r" (?:\S )*")
-# Stands for a gap inside a word.
-JOIN = "\0"
-JOINED = re.compile(r"[^ \0]*\0[^ ]*")
 LONG_RUN = re.compile(r"([^\W\d_])\1\1+")
 # Costs in nats: a sign read as a letter, a sign left out, a run of one letter written short, and a gap inside a word.
-AS_LETTER, LEFT_OUT, SHORTENED, IN_WORD = 1.0, 7.0, 0.5, 2.0
+AS_LETTER, LEFT_OUT, SHORTENED, IN_WORD = 1.0, 7.0, 0.5, 4.0
 SYMBOLS = 28  # a boundary, a-z, any other letter
+WORD_BITS = 20
+MIX = 0x9E3779B97F4A7C15
+# A word written apart has pieces of at most this length, at most this many, and at least one that is rare as a word.
+PIECE, PIECES, RARE = 4, 16, 1e-4
+KNOWN = 1e-6  # added to every word's share of all words
+UNUSUAL = -math.log(KNOWN)
 CACHED_WORDS = 400_000
 FEATURE_BITS = 24
 
@@ -48,44 +49,73 @@ def _codes() -> np.ndarray:
 
 
 CODES = _codes()
+SYMBOL = CODES.astype(np.uint8).tobytes()
+POWER = [pow(1_000_003, i, 1 << 64) for i in range(64)]
+POWERS = np.array(POWER, np.uint64)
 
 
-def _trigram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SYMBOLS**3, np.int64)
-    for batch in slices(batches):
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each letter triple occurs, and each word, by its hashed number."""
+    triples, words = np.zeros(SYMBOLS**3, np.int64), np.zeros(1 << WORD_BITS, np.int64)
+    for batch in slices(batches, limit=1 << 20):
         text = b"  ".join([b"", *utf8(batch.column("text")), b""])
         codes = CODES[np.frombuffer(text, np.uint8)]
-        counts += np.bincount((codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:], minlength=len(counts))
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["gram", "n"])
+        triples += np.bincount((codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:], minlength=len(triples))
+        inside = codes > 0
+        starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+        if len(starts):
+            place = np.flatnonzero(inside)
+            sizes = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1 - starts
+            firsts = np.cumsum(sizes) - sizes
+            terms = codes[place].astype(np.uint64) * POWERS[(place - np.repeat(starts, sizes)) % len(POWERS)]
+            words += np.bincount(_bins(np.add.reduceat(terms, firsts)), minlength=len(words))
+    for kind, counts in enumerate((triples, words)):
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), kind)), pa.array(found), pa.array(counts[found])], ["kind", "number", "n"])
+
+
+def _bins(sums: np.ndarray) -> np.ndarray:
+    return ((sums * np.uint64(MIX)) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+@dataclass
+class Language:
+    """What the texts are like: ``letters`` is the cost in nats of each symbol after two others, ``words`` the share of each word."""
 
+    letters: np.ndarray
+    words: np.ndarray
 
-def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Cost in nats of each symbol after two others, from all texts; its size depends on the alphabet alone."""
-    grams = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(_trigram_batches, "gram long, n long")
-    counts = np.full(SYMBOLS**3, 0.05)
-    for gram, n in grams.groupBy("gram").agg(F.sum("n")).collect():
-        counts[gram] += n
-    counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    pair = counts.sum(axis=0)
-    counts = counts + 2 * (pair / pair.sum(axis=1, keepdims=True))[None]
-    return -np.log(counts / counts.sum(axis=2, keepdims=True))
+    def share(self, word: str) -> float:
+        """How large a part of all words this one is."""
+        number = sum(c * p for c, p in zip(word.encode().translate(SYMBOL), cycle(POWER), strict=False)) % (1 << 64)
+        return float(self.words[number * MIX % (1 << 64) >> (64 - WORD_BITS)])
+
+
+def learn_language(docs: DataFrame, text: str = "text") -> Language:
+    """Counts the letters and words of all texts; the size of the result depends on the alphabet alone."""
+    counts = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(_count_batches, "kind long, number long, n long")
+    found = counts.groupBy("kind", "number").agg(F.sum("n").alias("n")).toArrow()
+    kind, number, n = (found[c].to_numpy() for c in ("kind", "number", "n"))
+    letters, words = np.full(SYMBOLS**3, 0.05), np.zeros(1 << WORD_BITS, np.float32)
+    letters[number[kind == 0]] += n[kind == 0]
+    words[number[kind == 1]] = n[kind == 1]
+    letters = letters.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+    pair = letters.sum(axis=0)
+    letters = letters + 2 * (pair / pair.sum(axis=1, keepdims=True))[None]
+    return Language(-np.log(letters / letters.sum(axis=2, keepdims=True)), words / max(1.0, float(words.sum(dtype=float))))
 
 
 def restore(word: str, costs: np.ndarray) -> str:
     """The likeliest plain word behind ``word``: the cheapest path through its lattice of readings.
 
     Each character can be itself, a letter it stands for or a mark to leave out; a run
-    of three or more equal letters stands for one or two. A space is the boundary of two
-    words, or ``JOIN`` where it parts one.
+    of three or more equal letters stands for one or two.
     """
     lattice: list[list[tuple[str, float]]] = []
     for run in re.finditer(r"(.)\1*", word, re.DOTALL):
         char, times = run[1], len(run[0])
         if char.isalpha():
             lattice += [[(char, SHORTENED), (char * 2, SHORTENED)]] if times > 2 else [[(char, 0.0)]] * times
-        elif char == " ":
-            lattice += [[(" ", 0.0), (JOIN, IN_WORD)]] * times
         else:
             lattice += [[(c, AS_LETTER) for c in LEET.get(char, "")] + [("", LEFT_OUT)]] * times
     paths = {(0, 0): (0.0, None)}
@@ -94,7 +124,7 @@ def restore(word: str, costs: np.ndarray) -> str:
         for (a, b), (cost, path) in paths.items():
             for reading, price in readings:
                 x, y, total = a, b, cost + price
-                for char in reading if reading != JOIN else "":
+                for char in reading:
                     c = ord(char) - 96 if "a" <= char <= "z" else 27 if char != " " else 0
                     total += costs[x, y, c]
                     x, y = y, c
@@ -108,29 +138,6 @@ def restore(word: str, costs: np.ndarray) -> str:
     return "".join(reversed(out)).strip()
 
 
-def _joined(text: str, costs: np.ndarray, known: dict[str, str]) -> set[str]:
-    """Words of ``text`` that gaps part, written in one.
-
-    The letter model sees two symbols back, so what a gap is depends on the two
-    characters before and after it, and on single characters between further gaps.
-    ``known`` remembers the gaps read before.
-    """
-    text = " ".join(text.replace(JOIN, " ").split())
-
-    def read(gaps: re.Match) -> str:
-        start, end = gaps.span()
-        around = text[max(0, start - 2) : end + 2]
-        found = known.get(around)
-        if found is None:
-            kinds = iter([c for c in restore(around, costs) if c in (" ", JOIN)])
-            found = "".join(next(kinds, " ") if c == " " else c for c in gaps[0])
-            if len(around) < 16:
-                known[around] = found
-        return found
-
-    return {w.replace(JOIN, "") for w in JOINED.findall(GAPS.sub(read, text))}
-
-
 def plain_word(word: str, costs: np.ndarray) -> str:
     """The word without the marks around it, restored where it looks disguised."""
     core = word.lstrip(OPENING).rstrip(MARKS)
@@ -146,35 +153,81 @@ def _features(word: str) -> list[int]:
 
 
 class _Reader:
-    """Gives the features of texts; remembers words it has met, up to a number."""
+    """Gives the features of texts; remembers words it has met, up to a number.
+
+    With ``wanted`` features it also reads words written apart, as far as they have some.
+    """
+
+    def __init__(self, language: Language, wanted: dict[int, int] | None = None):
+        self.language, self.wanted = language, wanted
+        self.forget()
 
-    def __init__(self, costs: np.ndarray, wanted: dict[int, int] | None = None):
-        self.costs, self.wanted = costs, wanted
+    def forget(self) -> None:
         self.met: set[str] = set()
         self.found: dict[str, list[int]] = {}
-        self.gaps: dict[str, str] = {}
-
-    def read(self, text: str) -> set[int]:
-        text = text.lower()
-        words = set(text.split())
-        words.update(re.sub(r"[\W_]", "", m[0]) for m in SPELLED.finditer(text))
-        if len(self.gaps) > CACHED_WORDS:
-            self.gaps = {}
-        words |= _joined(text, self.costs, self.gaps)
-        if len(self.met) > CACHED_WORDS:
-            self.met, self.found = set(), {}
+        self.rare: set[str] = set()
+        self.costs: dict[str, float] = {}
+
+    def joined(self, text: str) -> set[str]:
+        """Words that gaps part, written in one.
+
+        Every gap in a row of short pieces is a boundary or lies inside a word that
+        counts for the score: the cheapest path through the words that these readings
+        give decides. Rows of usual words are left alone.
+        """
+        out = set()
+        for short, row in groupby(text.split(), lambda w: len(w) <= PIECE):
+            pieces = list(row) if short else []
+            if len(pieces) < 2 or self.rare.isdisjoint(pieces):
+                continue
+            best = [(0.0, 0)]
+            for end in range(1, len(pieces) + 1):
+                ways = [(best[end - 1][0] + self.costs.get(pieces[end - 1], UNUSUAL), end - 1)]
+                word = pieces[end - 1]
+                for start in range(end - 2, max(-1, end - PIECES - 1), -1):
+                    word = pieces[start] + word
+                    self.meet({word})
+                    if word in self.found:
+                        ways.append((best[start][0] + IN_WORD * (end - start - 1) + self.costs.get(word, UNUSUAL), start))
+                best.append(min(ways))
+            end = len(pieces)
+            while end:
+                start = best[end][1]
+                if end - start > 1:
+                    out.add("".join(pieces[start:end]))
+                end = start
+        return out
+
+    def meet(self, words: set[str]) -> None:
         for word in words - self.met:
-            numbers = _features(plain_word(word, self.costs))
+            plain = plain_word(word, self.language.letters)
+            numbers = _features(plain)
             if self.wanted is not None:
                 numbers = [self.wanted[n] for n in numbers if n in self.wanted]
             if numbers:
                 self.found[word] = numbers
+            if self.wanted is not None and (numbers or len(word) <= PIECE):
+                share = self.language.share(plain)
+                self.costs[word] = -math.log(share + KNOWN)
+                if share < RARE and len(word) <= PIECE and any(c.isalpha() or c in "$@" for c in word):
+                    self.rare.add(word)
         self.met |= words
+
+    def read(self, text: str) -> set[int]:
+        text = text.lower()
+        words = set(text.split())
+        if len(self.met) > CACHED_WORDS:
+            self.forget()
+        self.meet(words)
+        if not self.rare.isdisjoint(words):
+            joined = self.joined(text)
+            self.meet(joined)
+            words |= joined
         return {n for w in self.found.keys() & words for n in self.found[w]}
 
 
-def _feature_batches(batches: Iterator[pa.RecordBatch], costs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    reader = _Reader(costs)
+def _feature_batches(batches: Iterator[pa.RecordBatch], language: Language) -> Iterator[pa.RecordBatch]:
+    reader = _Reader(language)
     for batch in slices(batches, limit=1 << 20):
         found = [sorted(reader.read(t or "")) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.int32()))], ["label", "features"])
@@ -182,14 +235,14 @@ def _feature_batches(batches: Iterator[pa.RecordBatch], costs: np.ndarray) -> It
 
 @dataclass
 class ToxicityModel:
-    """The letter model, the known features and their weights; the last weight is the intercept."""
+    """The language of the texts, the known features and their weights; the last weight is the intercept."""
 
-    costs: np.ndarray
+    language: Language
     wanted: dict[int, int]
     weights: np.ndarray
 
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
-        reader = _Reader(self.costs, self.wanted)
+        reader = _Reader(self.language, self.wanted)
 
         def scores(texts: pa.Array) -> np.ndarray:
             found = [sorted(reader.read(t or "")) for t in texts.to_pylist()]
@@ -240,18 +293,18 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learns what makes a text toxic, as ``labels`` (doc_id, toxic 0/1) marks it.
 
-    The letter model that restores disguised words counts all texts. The classifier
+    The letters and words that restore disguised ones are counted over all texts. The classifier
     learns from at most ``max_labelled`` labelled rows for which ``learn_from`` holds,
     on the ``max_features`` words and word beginnings that set the two classes apart
     most. Without labels every score is 0.5.
     """
-    costs = letter_model(docs, text)
+    language = learn_language(docs, text)
     known = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & (learn_from if learn_from is not None else F.lit(True)))
     known = known.groupBy(F.col(doc_id).alias("id")).agg(F.max(label).cast("int").alias("label"))
     sample = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(max_labelled))  # bounded by max_labelled
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     read = rows.join(sample, F.col("doc_id") == F.col("id")).select("label", "text")
-    read = stored(read.mapInArrow(partial(_feature_batches, costs=costs), "label int, features array<int>"), "toxic-features")
+    read = stored(read.mapInArrow(partial(_feature_batches, language=language), "label int, features array<int>"), "toxic-features")
 
     sizes = {r["label"]: r["count"] for r in read.groupBy("label").count().collect()}
     bad, good = float(max(1, sizes.get(1, 0))), float(max(1, sizes.get(0, 0)))
@@ -266,7 +319,7 @@ def learn_toxicity(
     wanted = {f: i for i, f in enumerate(best)}
     among = F.array(*map(F.lit, best)) if best else F.expr("cast(array() as array<int>)")
     chosen = read.select("label", F.array_intersect("features", among)).collect()
-    return ToxicityModel(costs, wanted, _fit([(r[0], [wanted[f] for f in r[1]]) for r in chosen], len(best)))
+    return ToxicityModel(language, wanted, _fit([(r[0], [wanted[f] for f in r[1]]) for r in chosen], len(best)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
