@@ -483,7 +483,7 @@ UNION ALL SELECT customer_id, customer_name, email, state, signup_date, TIMESTAM
 
 SCD2_CURRENT_VIEW_SQL = f"""SELECT customer_id, customer_name, state FROM ({SCD2_MERGE_SQL}) WHERE is_current"""
 
-_LINEAGE = "'batch-0000000000-f' || file_id::VARCHAR AS _batch_id, TIMESTAMP '2026-08-01 00:00:00' AS _ingested_at_utc"
+_LINEAGE = "'batch-f' || file_id::VARCHAR AS _batch_id, TIMESTAMP '2026-08-01 00:00:00' AS _ingested_at_utc"
 
 PROJECT_DIMENSIONS_SQL = f"""WITH {STRICT_SILVER_CTES}
 SELECT product_id, product_name, category, {_num('unit_price')} AS unit_price, {_LINEAGE}
@@ -491,7 +491,7 @@ FROM p_kept WHERE product_id IS NOT NULL AND {_num('unit_price')} > 0"""
 
 FACT_SALES_SQL = f"""WITH {STRICT_SILVER_CTES}
 SELECT f.order_id, f.order_date, f.customer_id, f.product_id, f.quantity, f.unit_price,
-       'batch-0000000000-f' || k.file_id::VARCHAR AS _batch_id, TIMESTAMP '2026-08-01 00:00:00' AS _ingested_at_utc,
+       'batch-f' || k.file_id::VARCHAR AS _batch_id, TIMESTAMP '2026-08-01 00:00:00' AS _ingested_at_utc,
        f.customer_name, f.state, f.product_name, f.category, f.revenue
 FROM fact f JOIN s_kept k USING (order_id)"""
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from medallo.operators import marts, quality, scd
 from medallo.plans import views
 from medallo.plans.lenient import LenientPlan
+from medallo.plans.ledger import FIGURE_COLUMNS, FIGURES, SalesLedger
+from medallo.plans.repair import ParentRepair
 from medallo.plans.strict import StrictPlan, valid_sales
 from medallo.plans.strict_job import (
     RunStopped,
@@ -23,6 +25,7 @@ from medallo.plans.strict_job import (
     read_bronze,
     read_file_log,
     read_manifest,
+    restore_gold,
 )
 from medallo.retail import CUSTOMERS, DATASETS, PRODUCTS, SALES
 from medallo.session import new_run_folder
@@ -170,17 +173,51 @@ def product_history_build(spark: SparkSession, root: str) -> DataFrame:
     return history
 
 
-def _run_after_each_snapshot(spark: SparkSession, root: str) -> tuple[str, list[str]]:
-    """Strict runs on one state at midnight after each customer snapshot and after the last delivery."""
-    landing = Landing.read(spark, root)
+def _landed_by_run(landing: Landing) -> list[tuple[str, Landing]]:
+    """Midnight after each customer snapshot and after the last delivery, with what had landed before it."""
     ends = landing.files_of(CUSTOMERS).select("landed_at").unionByName(landing.files.agg(F.max("landed_at").alias("landed_at")))
     days = ends.where("landed_at is not null").select(F.date_add(F.to_date("landed_at"), 1).alias("day")).distinct().orderBy("day")
-    state, run_ids = new_run_folder(spark, "runs"), []
-    for (day,) in days.collect():
-        midnight = f"{day} 00:00:00"
-        landed = landing.until(F.lit(midnight).cast("timestamp") - F.expr("interval 1 microsecond"))
-        run_ids.append(StrictJob(spark, landed, state, run_time=midnight).run())
-    return state, run_ids
+    times = [f"{day} 00:00:00" for (day,) in days.collect()]
+    return [(t, landing.until(F.lit(t).cast("timestamp") - F.expr("interval 1 microsecond"))) for t in times]
+
+
+def _run_after_each_snapshot(spark: SparkSession, root: str) -> tuple[str, list[str]]:
+    """Strict runs on one state at midnight after each customer snapshot and after the last delivery."""
+    state = new_run_folder(spark, "runs")
+    landed = _landed_by_run(Landing.read(spark, root))
+    return state, [StrictJob(spark, part, state, run_time=time).run() for time, part in landed]
+
+
+def _ledger_after_each_snapshot(spark: SparkSession, root: str, marts: dict[str, tuple[str, str]], **rules: bool) -> SalesLedger:
+    """The same runs as far as bronze, a ledger taking over from there; ``marts`` are kept current too."""
+    state = new_run_folder(spark, "ledger")
+    ledger = SalesLedger(spark, state, f"{state}/ledger", **rules)
+    for run_no, (time, part) in enumerate(_landed_by_run(Landing.read(spark, root)), start=1):
+        StrictJob(spark, part, state, run_time=time).ingest()
+        ledger.apply(run_no)
+        for name, key in marts.items():
+            ledger.update_mart(run_no, name, *key)
+    return ledger
+
+
+def incremental_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale that entered or left silver in successive runs that rework only affected orders."""
+    changes = _ledger_after_each_snapshot(spark, root, {}).table("changes")
+    return changes.select("run_no", "order_id", "change", *SALES.columns[1:])
+
+
+def incremental_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose revenue or orders changed in successive runs, corrections replacing earlier lines."""
+    marts = {"daily_revenue": ("order_date", "date"), "revenue_by_category": ("category", "string"), "totals": ("all_sales", "boolean")}
+    ledger = _ledger_after_each_snapshot(spark, root, marts, corrections=True, categories=True)
+    return ledger.table("marts/daily_revenue", f"order_date date, {FIGURES}").select("run_no", "order_date", *FIGURE_COLUMNS)
+
+
+def restore_gold_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Successive strict runs, then the fact of the run before the last, made current again with its whole set."""
+    state, run_ids = _run_after_each_snapshot(spark, root)
+    restore_gold(spark, state, run_ids[-2:][0])
+    return gold_table(spark, state, "fact_sales").drop("_batch_id", "_ingested_at_utc")
 
 
 def strict_multi_run_history(spark: SparkSession, root: str) -> DataFrame:
@@ -201,6 +238,15 @@ def quarantine_by_batch(spark: SparkSession, root: str) -> DataFrame:
     return out.select(number, "dataset", "reject_kind", "file_id", "line_no", "reasons", "raw_values")
 
 
+def reprocess_missing_parents(spark: SparkSession, root: str) -> DataFrame:
+    """A strict run, then the sales gained by restoring missing customers and products from earlier files."""
+    state = new_run_folder(spark, "repair")
+    _job(spark, root, state, FIRST_RUN_TIME).run()
+    repair = ParentRepair(spark, state, run_time=SECOND_RUN_TIME)
+    repair.run()
+    return repair.recovered_sales().drop("_batch_id", "_ingested_at_utc")
+
+
 def audit_log(spark: SparkSession, root: str) -> DataFrame:
     """The audit records of a first strict run on empty state."""
     state = new_run_folder(spark, "audit")

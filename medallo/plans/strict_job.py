@@ -10,15 +10,17 @@ recorded bronze. State lives in one folder (all Parquet)::
     dead_letter/<dataset>/file_id=<id>/ whole files failing their contract, unstamped
     quarantine/<dataset>/run_id=<r>/reject_kind=<k>/  rejected rows, raw text and reasons
     audit/                              append-only audit records
-    silver/, gold/                      published tables (see medallo.sinks.tables)
+    silver/                             published tables (see medallo.sinks.tables)
+    gold/                               the six gold tables of each run, published as one set named by the run
     runs/<run_id>/                      the run's own intermediate tables
 
 A run can stop anywhere. A file counts as ingested once the manifest has it and
 as failed or skipped once the file log has it; until then it is offered again, and
 what the stopped run wrote of it is replaced, not doubled. Bronze audit records
 are derived from these two tables, so the next run adds those that are missing.
-Gold is published atomically table by table, so a stopped run leaves the previous
-publication current.
+The gold tables of a run become current together, so a stopped run leaves the
+previous set current, and an earlier set can be restored. A run can be repeated from
+stored bronze alone (:meth:`StrictJob.rebuild`).
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ from medallo.operators.audit import AUDIT_COLUMNS
 from medallo.operators.cleanse import StrictSplit
 from medallo.plans.strict import file_batch_id, stamp
 from medallo.retail import CUSTOMERS, DATASETS, PRODUCTS, SALES, Dataset
-from medallo.sinks.tables import append, publish, read_or_empty, read_published, write_batches
+from medallo.sinks.tables import TableSet, append, current_set, publish, read_or_empty, restore_set, write_batches
 from medallo.sources.fingerprint import file_checks, file_outcomes
 from medallo.sources.landing import FILE_ORDER, Landing
 
@@ -342,30 +344,23 @@ class StrictJob:
         return c, p, s, rejected
 
     def gold(self, c: StrictSplit, p: StrictSplit, s: StrictSplit, rejected: int) -> None:
-        """Merge the customer history, build the fact and publish the six gold tables."""
-        gold = self.layout.gold
+        """Merge the customer history, build the fact and publish the six gold tables as one set."""
+        gold = TableSet(self.spark, self.layout.gold, self.run_id)
         incoming = c.valid.select(*CUSTOMERS.columns)
-        stored = read_published(self.spark, gold, "dim_customer")
-        if stored is None:
+        published = current_set(self.spark, self.layout.gold)
+        if published is None:
             dimension = scd.initial_load(incoming, self.run_time)
         else:
+            stored = self.spark.read.parquet(published[1]["dim_customer"])
             dimension = scd.merge(scd.adopt_snapshot(stored, self.run_time), incoming, self.run_time)
-        publish(dimension, gold, "dim_customer")
-        dimension = read_published(self.spark, gold, "dim_customer")
-        products = p.valid
-        publish(products, gold, "dim_product")
-        fact = marts.fact_sales(s.valid, scd.current_view(dimension), read_published(self.spark, gold, "dim_product"))
-        publish(fact, gold, "fact_sales")
-        fact = read_published(self.spark, gold, "fact_sales")
-        publish(marts.daily_revenue(fact), gold, "daily_revenue")
-        publish(marts.revenue_by_category(fact), gold, "revenue_by_category")
-        total = self.spark.createDataFrame([(rejected,)], "rejected_rows bigint")
-        publish(marts.strict_kpis(fact, total).coalesce(1), gold, "kpis")
-
-    def run(self, until: str | None = None) -> str:
-        """Run every step in order; with ``until``, stop right after that step. Returns the run id."""
-        if until is not None and until not in STEPS:
-            raise ValueError(f"unknown step {until!r}; expected one of {STEPS}")
+        dimension = gold.write("dim_customer", dimension)
+        products = gold.write("dim_product", p.valid)
+        fact = gold.write("fact_sales", marts.fact_sales(s.valid, scd.current_view(dimension), products))
+        write_marts(gold, fact, rejected)
+        gold.commit()
+
+    def ingest(self, until: str | None = None) -> None:
+        """Take in the files not yet recorded: dead letters, bronze, manifest and bronze audit."""
         outcomes = self.offers()
         self._stop("offers", until)
         self.dead_letter(outcomes)
@@ -375,6 +370,17 @@ class StrictJob:
             self.bronze(outcomes, d)
             self._stop(f"bronze:{d.name}", until)
         self.bronze_audit(outcomes, started)
+
+    def rebuild(self) -> str:
+        """Silver and gold from stored bronze, without looking at landed files. Returns the run id."""
+        self.gold(*self.silver())
+        return self.run_id
+
+    def run(self, until: str | None = None) -> str:
+        """Run every step in order; with ``until``, stop right after that step. Returns the run id."""
+        if until is not None and until not in STEPS:
+            raise ValueError(f"unknown step {until!r}; expected one of {STEPS}")
+        self.ingest(until)
         self._stop("bronze", until)
         c, p, s, rejected = self.silver()
         self._stop("silver", until)
@@ -385,9 +391,27 @@ class StrictJob:
 AUDIT_STORE_SCHEMA_COLUMNS = tuple(part.strip().split(" ")[0] for part in AUDIT_STORE_SCHEMA.split(", "))
 
 
+def write_marts(gold: TableSet, fact: DataFrame, rejected: int) -> None:
+    """Add the revenue marts and KPIs of ``fact`` to a set of gold tables."""
+    gold.write("daily_revenue", marts.daily_revenue(fact))
+    gold.write("revenue_by_category", marts.revenue_by_category(fact))
+    total = gold.spark.createDataFrame([(rejected,)], "rejected_rows bigint")
+    gold.write("kpis", marts.strict_kpis(fact, total).coalesce(1))
+
+
 def gold_table(spark: SparkSession, state: str, name: str) -> DataFrame:
-    """The current publication of a gold table of the strict job."""
-    df = read_published(spark, StateLayout(state).gold, name)
-    if df is None:
-        raise LookupError(f"gold table {name!r} has not been published")
-    return df
+    """A gold table of the set that is current now; reading several, take them from one :func:`gold_tables`."""
+    return gold_tables(spark, state)[name]
+
+
+def gold_tables(spark: SparkSession, state: str) -> dict[str, DataFrame]:
+    """All gold tables of the current set."""
+    published = current_set(spark, StateLayout(state).gold)
+    if published is None:
+        raise LookupError("no gold tables have been published")
+    return {name: spark.read.parquet(folder) for name, folder in published[1].items()}
+
+
+def restore_gold(spark: SparkSession, state: str, run_id: str) -> None:
+    """Make the gold tables of an earlier run current again, all at once."""
+    restore_set(spark, StateLayout(state).gold, run_id)

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallo.functions import null_if_missing
+from medallo.session import cut_lineage, use_utc
+from medallo.sources.csv_files import listed_records, named, overlong, with_headers
 from medallo.retail import DATASETS, Dataset
-from medallo.session import use_utc
 
 # Delivery order of rows: file arrival, then file id, then line within the file.
 DELIVERY_ORDER = ("landed_at", "file_id", "line_no")
@@ -41,6 +42,30 @@ class Landing:
         }
         return cls(files, feeds)
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str, deliveries: DataFrame) -> "Landing":
+        """Open delivered CSV files under ``folder``.
+
+        ``deliveries`` lists them: file_id, dataset, feed, file_name (relative to the
+        folder), landed_at, modified_at. Headers and rows come from the files, each parsed
+        once. A file with a record longer than its header has no reliable columns: it
+        counts as having none, so that its contract turns it away whole.
+        """
+        use_utc(spark)
+        listed = deliveries.select(*[c for c in FILE_COLUMNS if c != "header"])
+        records = cut_lineage(listed_records(spark, folder, listed.select("file_id", "dataset", "file_name")).drop("file_name"))
+        data = with_headers(records, "file_id")
+        headers = records.groupBy("file_id").agg(F.min_by("fields", "line_no").alias("header"))
+        broken = data.where(overlong()).select("file_id", F.lit(True).alias("_broken")).distinct()
+        none = F.array().cast("array<string>")
+        header = F.when(F.col("_broken"), none).otherwise(F.coalesce("header", none)).alias("header")
+        files = listed.join(headers, "file_id", "left").join(broken, "file_id", "left").select(*listed.columns, header).select(*FILE_COLUMNS)
+        feeds = {
+            d.name: data.where(F.col("dataset") == d.name).select("file_id", "line_no", *[named(c).alias(c) for c in d.columns])
+            for d in DATASETS
+        }
+        return cls(cut_lineage(files), feeds)
+
     def files_of(self, dataset: Dataset) -> DataFrame:
         return self.files.where(F.col("dataset") == dataset.name)
 

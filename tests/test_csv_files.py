@@ -11,7 +11,7 @@ from medallo.sources.csv_files import read_csv_files
 
 def _read(spark, folder, contents, columns=("a", "b")):
     for name, text in contents.items():
-        with open(os.path.join(folder, name), "w") as f:
+        with open(os.path.join(folder, name), "w", newline="") as f:
             f.write(text)
     files = spark.createDataFrame(list(enumerate(contents)), "file_id bigint, file_name string")
     rows, overlong = read_csv_files(spark, folder, files, columns)
@@ -34,6 +34,39 @@ def test_names_headers_and_widths(spark, scratch):
     assert overlong == [3]
 
 
+def test_fields_and_lines_are_counted_exactly(spark, scratch):
+    rows, overlong = _read(
+        spark,
+        scratch,
+        {
+            "empty field too many.csv": "a,b\nR2,2,\n",
+            "short.csv": "a,b\n1\n,2\n",
+            "blank lines.csv": "a,b\r\n\r\n1,2\r\n\n\n3,4",
+            "breaks.csv": 'b,a\n"x\ny","1,""2""\r\n3"\n5,6\n"\n\n",7\n',
+            "quotes.csv": 'a,b\n"",""""\n"N/A",\\"\n',
+        },
+    )
+    assert overlong == [0]
+    assert sorted(rows, key=str) == sorted([
+        (1, 2, "1", None), (1, 3, None, "2"), (2, 3, "1", "2"), (2, 6, "3", "4"),
+        (3, 2, '1,"2"\r\n3', "x\ny"), (3, 5, "6", "5"), (3, 6, "7", "\n\n"), (4, 2, None, '"'), (4, 3, None, '\\"'),
+    ], key=str)
+
+
+def test_lines_of_files_read_in_pieces(spark, scratch):
+    text = "a,b\n" + "".join(f'{i},"{"x" * (i % 50)}\n""{i}"""\n' if i % 3 else f"{i},z\n" for i in range(2000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        rows, _ = _read(spark, scratch, {"long.csv": text})
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    line, expected = 2, []
+    for i in range(2000):
+        expected.append((0, line, str(i), f'{"x" * (i % 50)}\n"{i}"' if i % 3 else "z"))
+        line += 2 if i % 3 else 1
+    assert rows == expected
+
+
 def test_missing_file_is_an_error(spark, scratch):
     files = spark.createDataFrame([(1, "gone.csv")], "file_id bigint, file_name string")
     with open(os.path.join(scratch, "here.csv"), "w") as f:
