@@ -38,7 +38,7 @@ from medallo.operators.audit import AUDIT_COLUMNS
 from medallo.operators.cleanse import StrictSplit
 from medallo.plans.strict import file_batch_id, stamp
 from medallo.retail import CUSTOMERS, DATASETS, PRODUCTS, SALES, Dataset
-from medallo.sinks.tables import TableSet, append, current_set, publish, read_or_empty, restore_set, write_batches
+from medallo.sinks.tables import TableSet, append, current_set, publish, read_or_empty, read_published, restore_set, write_batches
 from medallo.sources.fingerprint import file_checks, file_outcomes
 from medallo.sources.landing import FILE_ORDER, Landing
 
@@ -391,6 +391,12 @@ class StrictJob:
 AUDIT_STORE_SCHEMA_COLUMNS = tuple(part.strip().split(" ")[0] for part in AUDIT_STORE_SCHEMA.split(", "))
 
 
+def silver_by_file(spark: SparkSession, state: str, dataset: Dataset) -> DataFrame:
+    """Valid silver rows of the last run with the ``file_id`` of the file each came from."""
+    batches = read_manifest(spark, state).select("file_id", F.col("batch_id").alias("_batch_id"))
+    return read_published(spark, StateLayout(state).silver, dataset.name).join(batches, "_batch_id")
+
+
 def write_marts(gold: TableSet, fact: DataFrame, rejected: int) -> None:
     """Add the revenue marts and KPIs of ``fact`` to a set of gold tables."""
     gold.write("daily_revenue", marts.daily_revenue(fact))

@@ -31,7 +31,7 @@ from medallo.plans.strict import (
     valid_sales,
 )
 from medallo.retail import CUSTOMERS, PRODUCTS, SALES, Dataset
-from medallo.sources.fingerprint import file_checks, file_outcomes, last_ingested_per_feed
+from medallo.sources.fingerprint import changed_lines, file_checks, file_outcomes, last_ingested_per_feed
 from medallo.sources.landing import Landing
 from medallo.session import use_utc
 
@@ -83,6 +83,12 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     return file_outcomes(file_checks(_landing(spark, root))).select("file_id", "dataset", "feed", "outcome", "row_count")
 
 
+def snapshot_row_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that each new customer snapshot added, dropped or repeats differently."""
+    landing = _landing(spark, root)
+    return changed_lines(landing, CUSTOMERS, file_outcomes(file_checks(landing, datasets=(CUSTOMERS,))))
+
+
 def latest_bronze_batch(spark: SparkSession, root: str) -> DataFrame:
     """Per feed, the last ingested file by delivery order (never by modification time)."""
     return last_ingested_per_feed(file_outcomes(file_checks(_landing(spark, root))))

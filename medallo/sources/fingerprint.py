@@ -123,3 +123,23 @@ def last_ingested_per_feed(outcomes: DataFrame) -> DataFrame:
     ingested = outcomes.where(F.col("outcome") == "INGESTED")
     last = F.max(F.struct(*FILE_ORDER, "dataset"))
     return ingested.groupBy("feed").agg(last.alias("_f")).select("feed", "_f.dataset", "_f.file_id", "_f.landed_at")
+
+
+def changed_lines(landing: Landing, dataset: Dataset, outcomes: DataFrame) -> DataFrame:
+    """Lines that each ingested snapshot added, dropped or holds another number of times than its feed's previous one.
+
+    A line is its values as delivered, null equal to null; its place does not matter.
+    Every line counts once for its own file and once for the next file of the feed, so one
+    aggregation with a partial step compares all neighbouring files.
+    """
+    in_feed = Window.partitionBy("feed").orderBy(*FILE_ORDER)
+    ingested = outcomes.where(F.col("outcome") == "INGESTED")
+    pairs = ingested.select("file_id", F.lag("file_id").over(in_feed).alias("_previous"), F.lead("file_id").over(in_feed).alias("_next"))
+    own = F.struct(F.col("file_id"), F.col("_previous").alias("previous_file_id"), F.lit(True).alias("after"))
+    following = F.struct(F.col("_next").alias("file_id"), F.col("file_id").alias("previous_file_id"), F.lit(False).alias("after"))
+    sides = F.filter(F.array(own, following), lambda s: s["file_id"].isNotNull() & s["previous_file_id"].isNotNull())
+    lines = landing.raw(dataset).join(pairs, "file_id").select(F.inline(sides), *dataset.columns)
+    counts = lines.groupBy("file_id", "previous_file_id", *dataset.columns).agg(
+        F.count_if(~F.col("after")).alias("copies_before"), F.count_if("after").alias("copies_after")
+    )
+    return counts.where(F.col("copies_before") != F.col("copies_after"))
