@@ -14,15 +14,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medallo.functions import parse_date, parse_decimal
 from medallo.operators.dedup import keep_first, keep_last, later_rows
+from medallo.sources.landing import DELIVERY_ORDER
 from medallo.retail import CUSTOMERS, DATE_COLUMNS, DECIMAL_COLUMNS, DUPLICATE_REASON, PRODUCTS, SALES, Dataset
 
 LINEAGE = ("_batch_id", "_ingested_at_utc")
 REASONS = "_reasons"
+# What a sale takes over from its parents.
+PARENT_DETAILS = {CUSTOMERS.name: ("customer_name", "state"), PRODUCTS.name: ("product_name", "category")}
 
 
 def typed(column: str) -> Column:
@@ -86,12 +89,14 @@ class StrictSplit:
     """One dataset through strict silver.
 
     ``rows`` is the whole input, ``kept`` its first row per key tagged with
-    ``_reasons``. Valid, invalid and duplicate rows are views of these two.
+    ``_reasons``. Valid, invalid and duplicate rows are views of these two. ``sizes``, if
+    known, has the row count of every input file in ``row_count``, so that counting needs no scan.
     """
 
     dataset: Dataset
     rows: DataFrame
     kept: DataFrame
+    sizes: DataFrame | None = None
 
     @property
     def valid(self) -> DataFrame:
@@ -111,6 +116,19 @@ class StrictSplit:
     def valid_keys(self) -> DataFrame:
         return self.kept.where(F.size(REASONS) == 0).select(self.dataset.key)
 
+    def valid_parents(self) -> DataFrame:
+        """Keys of valid rows with what sales take over from them."""
+        return self.kept.where(F.size(REASONS) == 0).select(self.dataset.key, *PARENT_DETAILS[self.dataset.name])
+
+    def marks(self, *extra: str) -> DataFrame:
+        """One row per input file (or input row), with ``kept`` null, and one per kept row, with whether it is valid.
+
+        ``rows`` is the number of rows that each stands for; ``extra`` columns of kept rows come along.
+        """
+        inputs = self.rows.select(F.lit(1).alias("row_count")) if self.sizes is None else self.sizes
+        kept = self.kept.select((F.size(REASONS) == 0).alias("kept"), F.lit(1).cast("bigint").alias("rows"), *extra)
+        return kept.unionByName(inputs.select(F.lit(None).cast("boolean").alias("kept"), F.col("row_count").cast("bigint").alias("rows")), allowMissingColumns=True)
+
 
 def _strict(dataset: Dataset, rows: DataFrame, flags=None) -> StrictSplit:
     kept = keep_first(rows, dataset.key)
@@ -133,22 +151,24 @@ def split_products(rows: DataFrame) -> StrictSplit:
 def parent_flags(kept: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Mark sales whose customer and product are valid parent keys (exact text; null matches nothing).
 
+    Further columns of the parents come along.
     Left joins on the parent keys, which are unique. The planner broadcasts a
     parent once it measures it small; otherwise both sides are shuffled by key
     and adaptive skew handling splits a hot key (such as a guest account).
     """
-    c = customers.select("customer_id").withColumn("_has_customer", F.lit(True))
-    p = products.select("product_id").withColumn("_has_product", F.lit(True))
+    c = customers.withColumn("_has_customer", F.lit(True))
+    p = products.withColumn("_has_product", F.lit(True))
     return kept.join(c, "customer_id", "left").join(p, "product_id", "left")
 
 
 def split_sales(rows: DataFrame, customers: StrictSplit, products: StrictSplit) -> StrictSplit:
     """Strict sales: first row per order; invalid when incomplete, not positive or orphaned."""
     def flags(kept: DataFrame) -> DataFrame:
-        return parent_flags(kept, customers.valid_keys(), products.valid_keys())
+        return parent_flags(kept, customers.valid_parents(), products.valid_parents())
 
     split = _strict(SALES, rows, flags)
-    return StrictSplit(SALES, rows, split.kept.select(*rows.columns, "_has_customer", "_has_product", REASONS))
+    details = [c for names in PARENT_DETAILS.values() for c in names]
+    return StrictSplit(SALES, rows, split.kept.select(*rows.columns, "_has_customer", "_has_product", REASONS, *details))
 
 
 def raw_values(dataset: Dataset) -> Column:
@@ -173,17 +193,32 @@ def quarantine_rows(split: StrictSplit) -> DataFrame:
     return invalid.unionByName(dups)
 
 
+def rejected_rows(dataset: Dataset, rows: DataFrame, flags=None) -> DataFrame:
+    """The same rejected rows in one pass over ``rows``: later rows of a key are marked where the first is found.
+
+    ``flags`` adds to sales whether their parents are valid.
+    """
+    in_order = Window.partitionBy(dataset.key).orderBy(*DELIVERY_ORDER)
+    ranked = rows.withColumn("_later", F.row_number().over(in_order) > 1)
+    if flags is not None:
+        ranked = flags(ranked)
+    found = F.when(F.col("_later"), F.array(F.lit(DUPLICATE_REASON))).otherwise(reasons(strict_rules(dataset)))
+    kind = F.when(F.col("_later"), "duplicate").otherwise("invalid")
+    return ranked.withColumn(REASONS, found).where(F.size(REASONS) > 0).select(
+        F.lit(dataset.name).alias("dataset"), "file_id", "line_no", kind.alias("reject_kind"), F.col(REASONS).alias("reasons"), raw_values(dataset).alias("raw_values")
+    )
+
+
 def silver_counts(split: StrictSplit) -> DataFrame:
     """One row: dataset, input, output (valid), invalid, duplicate and rejected row counts.
 
     Duplicates are counted as input minus kept rows, so no row-level anti join is needed.
     """
-    kind = F.when(F.size(REASONS) == 0, F.lit("valid")).otherwise(F.lit("invalid"))
-    marks = split.kept.select(kind.alias("_k")).unionByName(split.rows.select(F.lit("input").alias("_k")))
-    counts = marks.agg(
-        F.count_if(F.col("_k") == "input").alias("input_rows"),
-        F.count_if(F.col("_k") == "valid").alias("output_rows"),
-        F.count_if(F.col("_k") == "invalid").alias("invalid_rows"),
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("rows"))), F.lit(0))
+
+    counts = split.marks().agg(
+        total(F.col("kept").isNull()).alias("input_rows"), total(F.col("kept")).alias("output_rows"), total(~F.col("kept")).alias("invalid_rows")
     )
     return counts.select(
         F.lit(split.dataset.name).alias("dataset"),

@@ -54,13 +54,13 @@ def revenue_by_category(fact: DataFrame) -> DataFrame:
     )
 
 
-def _round_half_up(total) -> F.Column:
+def round_half_up(total) -> F.Column:
     return F.round(F.coalesce(total, F.lit(0)), 2).cast("double")
 
 
 def total_revenue(fact: DataFrame) -> DataFrame:
     """One row: the exact revenue sum rounded half-up to cents, as a double; 0 when empty."""
-    return fact.agg(_round_half_up(F.sum("revenue")).alias("total_revenue"))
+    return fact.agg(round_half_up(F.sum("revenue")).alias("total_revenue"))
 
 
 def total_orders(fact: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def strict_kpis(fact: DataFrame, rejected_rows: DataFrame) -> DataFrame:
     rejected count, combined by a one-row join.
     """
     figures = fact.agg(
-        _round_half_up(F.sum("revenue")).alias("total_revenue"),
+        round_half_up(F.sum("revenue")).alias("total_revenue"),
         F.count_distinct("order_id").alias("total_orders"),
     ).withColumn("_one", F.lit(1))
     rejected = rejected_rows.select("rejected_rows").withColumn("_one", F.lit(1))
@@ -108,7 +108,7 @@ def lenient_kpis(fact: DataFrame) -> DataFrame:
     """
     per_order = fact.groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
     figures = per_order.agg(
-        _round_half_up(F.sum("revenue")).alias("total_revenue"),
+        round_half_up(F.sum("revenue")).alias("total_revenue"),
         F.count("order_id").alias("total_orders"),
         F.round(F.avg(F.when(F.col("order_id").isNotNull(), F.col("revenue"))), 2)
         .cast("double")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from medallo.operators import cleanse, marts, quality
 from medallo.plans.strict import stamp
 from medallo.retail import CUSTOMERS, PRODUCTS, SALES, Dataset
+from medallo.session import cut_lineage
 from medallo.sources.landing import Landing, latest_file_per_feed
 
 DEFAULT_BATCH_ID = "lenient-0000000000"
@@ -61,6 +62,12 @@ class LenientPlan:
     def sales_dedup(self) -> DataFrame:
         return cleanse.lenient_dedup(self.rows(SALES), SALES)
 
+    def deduplicated_once(self) -> "LenientPlan":
+        """This plan with its deduplicated rows stored, for users who read them several times."""
+        for name in ("customers_dedup", "products_dedup", "sales_dedup"):
+            self.__dict__[name] = cut_lineage(getattr(self, name))
+        return self
+
     @cached_property
     def customers(self) -> DataFrame:
         return cleanse.drop_incomplete_rows(self.customers_dedup).select(*CUSTOMERS.columns)
@@ -116,10 +123,3 @@ class LenientPlan:
     @cached_property
     def fact(self) -> DataFrame:
         return marts.fact_sales(self.sales, self.customers, self.products)
-
-    @property
-    def kpis(self) -> DataFrame:
-        return marts.lenient_kpis(self.fact)
-
-    def sale_keys(self) -> DataFrame:
-        return self.sales.select("order_id").where(F.col("order_id").isNotNull())

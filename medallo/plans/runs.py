@@ -21,6 +21,7 @@ from medallo.plans.strict_job import (
     StateLayout,
     StrictJob,
     gold_table,
+    new_run_id,
     read_audit,
     read_bronze,
     read_file_log,
@@ -129,17 +130,17 @@ def full_refresh_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Store every row that strict silver rejects, per dataset and reject kind, and read them back."""
+    """Store every row that strict silver rejects, per dataset, batch and reject kind, and read them back."""
     folder = f"{new_run_folder(spark, 'quarantine')}/rows"
     rejected = StrictPlan(Landing.read(spark, root)).silver.quarantine()
-    append(rejected, folder, ["dataset", "reject_kind"])
+    append(rejected.withColumn("batch_id", F.lit(new_run_id())), folder, ["dataset", "batch_id", "reject_kind"])
     return spark.read.schema(rejected.schema).parquet(folder).select(*rejected.columns)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Publish the lenient quality report and read it back."""
     state = new_run_folder(spark, "quality")
-    publish(LenientPlan(Landing.read(spark, root)).quality_report, state, "quality_report")
+    publish(LenientPlan(Landing.read(spark, root)).deduplicated_once().quality_report, state, "quality_report")
     return read_published(spark, state, "quality_report")
 
 
@@ -284,19 +285,20 @@ class LenientJob:
 
     def run(self) -> int:
         """Publish bronze, the quality report, silver and gold; return the failed-check count."""
-        p = self.plan
-        for d in (CUSTOMERS, PRODUCTS, SALES):
+        p = self.plan.deduplicated_once()
+        for d in DATASETS:
             publish(p.bronze(d), f"{self.state}/bronze", d.name)
         publish(p.quality_report, f"{self.state}/quality", "quality_report")
         report = read_published(self.spark, f"{self.state}/quality", "quality_report")
         failed = quality.failed_check_count(report).first()["failed_checks"]
-        publish(p.customers, f"{self.state}/silver", "customers")
-        publish(p.products, f"{self.state}/silver", "products")
-        publish(p.sales, f"{self.state}/silver", "sales")
+        silver = {}
+        for name in ("customers", "products", "sales"):
+            publish(getattr(p, name), f"{self.state}/silver", name)
+            silver[name] = read_published(self.spark, f"{self.state}/silver", name)
         gold = f"{self.state}/gold"
-        publish(p.dim_customer, gold, "dim_customer")
-        publish(p.dim_product, gold, "dim_product")
-        publish(p.fact, gold, "fact_sales")
+        publish(silver["customers"], gold, "dim_customer")
+        publish(silver["products"], gold, "dim_product")
+        publish(marts.fact_sales(silver["sales"], silver["customers"], silver["products"]), gold, "fact_sales")
         fact = read_published(self.spark, gold, "fact_sales")
         publish(marts.daily_revenue(fact), gold, "daily_revenue")
         publish(marts.revenue_by_category(fact), gold, "revenue_by_category")

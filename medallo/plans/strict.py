@@ -11,7 +11,7 @@ over its stored bronze layer instead.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -64,19 +64,38 @@ class StrictSilver:
         return out
 
     def quarantine(self) -> DataFrame:
-        out = None
-        for s in self.splits():
-            q = cleanse.quarantine_rows(s)
-            out = q if out is None else out.unionByName(q)
-        return out
+        def flags(rows: DataFrame) -> DataFrame:
+            return cleanse.parent_flags(rows, self.customers.valid_keys(), self.products.valid_keys())
+
+        parents = cleanse.rejected_rows(CUSTOMERS, self.customers.rows).unionByName(cleanse.rejected_rows(PRODUCTS, self.products.rows))
+        return parents.unionByName(cleanse.rejected_rows(SALES, self.sales.rows, flags))
 
 
 @dataclass(frozen=True)
 class StrictGold:
+    """Gold of a first run: the current customer versions are this run's valid customers.
+
+    So kept sales carry all that the fact needs, and no parent is joined twice.
+    """
+
+    silver: StrictSilver
     dimension: DataFrame
-    products: DataFrame
-    fact: DataFrame
-    rejected_rows: DataFrame
+
+    @property
+    def products(self) -> DataFrame:
+        return self.silver.products.valid
+
+    @property
+    def fact(self) -> DataFrame:
+        sales = self.silver.sales.kept.where(F.size(REASONS) == 0)
+        typed = marts.line_revenue(cleanse.typed_frame(sales, SALES))
+        return typed.select(*SALES.columns, *[c for c in cleanse.LINEAGE if c in typed.columns], *marts.FACT_EXTRA)
+
+    @property
+    def rejected_rows(self) -> DataFrame:
+        """One row: invalid plus duplicate rows over all datasets."""
+        counts = self.silver.counts()
+        return counts.agg(F.coalesce(F.sum("rejected_rows"), F.lit(0)).cast("bigint").alias("rejected_rows"))
 
     @property
     def daily_revenue(self) -> DataFrame:
@@ -88,19 +107,21 @@ class StrictGold:
 
     @property
     def kpis(self) -> DataFrame:
-        return marts.strict_kpis(self.fact, self.rejected_rows)
-
-
-def rejected_total(counts: DataFrame) -> DataFrame:
-    """One row: invalid plus duplicate rows over all datasets."""
-    return counts.agg(F.coalesce(F.sum("rejected_rows"), F.lit(0)).cast("bigint").alias("rejected_rows"))
-
-
-def strict_gold(silver: StrictSilver, dimension: DataFrame) -> StrictGold:
-    """Gold from strict silver and the customer dimension built in the same run."""
-    products = silver.products.valid
-    fact = marts.fact_sales(silver.sales.valid, scd.current_view(dimension), products)
-    return StrictGold(dimension, products, fact, rejected_total(silver.counts()))
+        """The kpis table from one pass over the kept rows: an order has one valid sale at most."""
+        none = F.lit(0).cast("decimal(37,8)")
+        sales = self.silver.sales.kept
+        revenue = F.when(F.size(REASONS) == 0, parse_decimal("quantity") * parse_decimal("unit_price")).otherwise(none)
+        out = replace(self.silver.sales, kept=sales.withColumn("_revenue", revenue)).marks("_revenue").withColumn("_sale", F.lit(True))
+        for split in (self.silver.customers, self.silver.products):
+            out = out.unionByName(split.marks().withColumns({"_revenue": none, "_sale": F.lit(False)}))
+        valid = F.coalesce(F.col("kept"), F.lit(False))
+        rejected = F.sum(F.when(F.col("kept").isNull(), F.col("rows")).when(valid, -F.col("rows")).otherwise(0))
+        figures = out.agg(
+            marts.round_half_up(F.sum("_revenue")).alias("total_revenue"),
+            F.count_if(valid & F.col("_sale")).alias("total_orders"),
+            F.coalesce(rejected, F.lit(0)).alias("rejected_rows"),
+        )
+        return marts.kpi_table(figures, ("total_revenue", "total_orders", "rejected_rows"))
 
 
 class StrictPlan:
@@ -128,21 +149,26 @@ class StrictPlan:
         files = last_ingested_per_feed(outcomes) if dataset.snapshot else outcomes.where(F.col("outcome") == "INGESTED")
         return files.select("file_id", "landed_at")
 
+    def _sized(self, split: StrictSplit) -> StrictSplit:
+        """``split`` with the row counts of its input files, known from their fingerprints."""
+        sizes = self.outcomes(split.dataset).join(self.input_files(split.dataset).select("file_id"), "file_id", "left_semi")
+        return replace(split, sizes=sizes.select("row_count"))
+
     def input_rows(self, dataset: Dataset, lineage: bool = True) -> DataFrame:
         rows = self.landing.rows(dataset, self.input_files(dataset))
         return stamp(rows, file_batch_id(), self.run_time) if lineage else rows
 
     @cached_property
     def customers_split(self) -> StrictSplit:
-        return cleanse.split_customers(self.input_rows(CUSTOMERS))
+        return self._sized(cleanse.split_customers(self.input_rows(CUSTOMERS)))
 
     @cached_property
     def products_split(self) -> StrictSplit:
-        return cleanse.split_products(self.input_rows(PRODUCTS))
+        return self._sized(cleanse.split_products(self.input_rows(PRODUCTS)))
 
     @cached_property
     def sales_split(self) -> StrictSplit:
-        return cleanse.split_sales(self.input_rows(SALES), self.customers_split, self.products_split)
+        return self._sized(cleanse.split_sales(self.input_rows(SALES), self.customers_split, self.products_split))
 
     @cached_property
     def silver(self) -> StrictSilver:
@@ -154,7 +180,7 @@ class StrictPlan:
 
     @cached_property
     def gold(self) -> StrictGold:
-        return strict_gold(self.silver, self.dimension)
+        return StrictGold(self.silver, self.dimension)
 
     # Views used by diagnostics.
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -305,20 +305,21 @@ class StrictJob:
         self._audit(records.unionByName(self.spark.createDataFrame(skipped, AUDIT_STORE_SCHEMA)))
 
     def _materialize(self, split: StrictSplit) -> StrictSplit:
-        kept = self._cut(split.kept, f"kept_{split.dataset.name}")
-        return StrictSplit(split.dataset, split.rows, kept)
+        kept = split.kept.select(*[c for c in split.kept.columns if c in split.rows.columns or c.startswith("_")])
+        return replace(split, kept=self._cut(kept, f"kept_{split.dataset.name}"), sizes=self._entries(split.dataset))
+
+    def _entries(self, d: Dataset) -> DataFrame:
+        return strict_input_entries(read_manifest(self.spark, self.state), d)
 
     def silver(self) -> tuple[StrictSplit, StrictSplit, StrictSplit, int]:
         """Split the recorded bronze into valid, invalid and duplicate rows; write and audit them.
 
         Returns the three splits and the number of rejected rows.
         """
-        manifest = read_manifest(self.spark, self.state)
-
         def rows(d: Dataset) -> DataFrame:
-            # One compact copy of the strict input per run: later steps (kept rows,
-            # duplicates, counts) read it instead of listing every bronze batch again.
-            return self._cut(read_bronze(self.spark, self.state, d, strict_input_entries(manifest, d)), f"input_{d.name}")
+            # One compact copy of the strict input per run: later steps (kept rows and
+            # duplicates) read it instead of listing every bronze batch again.
+            return self._cut(read_bronze(self.spark, self.state, d, self._entries(d)), f"input_{d.name}")
 
         started = datetime.now(timezone.utc)
         c = self._materialize(cleanse.split_customers(rows(CUSTOMERS)))

@@ -393,11 +393,11 @@ def check_referential(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return _lenient(spark, root).quality_report
+    return _lenient(spark, root).deduplicated_once().quality_report
 
 
 def failed_check_count(spark: SparkSession, root: str) -> DataFrame:
-    return quality.failed_check_count(_lenient(spark, root).quality_report)
+    return quality.failed_check_count(quality_report(spark, root))
 
 
 def null_rate_gate(spark: SparkSession, root: str) -> DataFrame:
