@@ -7,6 +7,8 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from html import unescape
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
@@ -16,14 +18,23 @@ from pyspark.sql import functions as F
 from medallo.llm.arrow import slices
 from medallo.llm.storage import stored
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s>/]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
-# Elements whose content is never main text, and those that are skipped unparsed.
+# A comment, or a tag with its name, attributes and closing slash. Attributes follow the rules of HTML: quotes
+# count only around a whole value. Every repeat is possessive and a tag may end with the page, so one pass is enough.
+TAG = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-z]))[^>]*+>?+|"""
+    r"""<(/?)([a-z][^\s>/]*+)((?:\s++|/(?!>)|(?:=[^\s/>=]*+|[^\s/>=]++)(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)?+)?+)*+)(/?)(?:>|\Z)""",
+    re.DOTALL | re.ASCII | re.IGNORECASE,
+)
+# Elements whose content is no main text unless they wrap the article, and those that are skipped unparsed.
 ASIDE = frozenset("head title nav header footer aside menu form button select textarea dialog noscript template iframe object svg".split())
 UNPARSED = frozenset(("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"))
+IN_HEAD = UNPARSED | {"base", "link", "meta"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
+# Elements that end where the next of their kind begins.
+ITEMS = frozenset("li dt dd tr td th option".split())
 ARTICLE = frozenset(("article", "main"))
 NAMED_ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav\w*|header|footer|cookies?|consent|notice|popup|modal|comments?|replies|"
@@ -32,78 +43,129 @@ NAMED_ASIDE = re.compile(
 # Names that tell whether a page has such a part, not that the element is one.
 TOLD_OF = re.compile(r"(?<![^\s_-])(?:no|has|with|without)[_-]\S*")
 NAMED_ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|main)(?:-?(?:body|content|text))?(?:$|\s)")
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![^\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # A passage of this many words on two different pages of a host is boilerplate.
 REPEATED_WORDS = 8
 # Pages whose suffixes one task holds at once.
 PAGES_AT_ONCE = 256
 
 
-def blocks(html: str) -> list[tuple[bool, str]]:
-    """Text blocks in page order without marked boilerplate; true where markup says it is the article."""
-    out: list[tuple[bool, str, tuple[int, ...]]] = []
-    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = []
-    parts: list[str] = []
-    aside = article = False
-    # Elements around the current place that are named like boilerplate, and all such that hold an article.
-    around: tuple[int, ...] = ()
-    holders: set[int] = set()
-    at = 0
-
-    def end_block() -> None:
-        text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
+class _Page:
+    """Open elements of a page being read, and its pieces of text.
+
+    Elements that look like boilerplate are numbered; ``outer`` and ``depth`` give the
+    next such element around each and how many there are. Number 0 is the page itself.
+    """
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, bool, int]] = []
+        self.open: Counter[str] = Counter()
+        self.outer, self.depth, self.holders = [0], [0], {0}
+        self.pieces: list[tuple[int, bool, int, str]] = []
+        self.block = 0
+
+    def state(self) -> tuple[bool, int]:
+        """Whether an article is open, and the innermost element that looks like boilerplate."""
+        return self.stack[-1][1:] if self.stack else (False, 0)
+
+    def add(self, text: str) -> None:
         if text:
-            out.append((article, text, around))
-
-    while at < len(html):
-        tag = TAG.search(html, at)
-        if not aside:
-            parts.append(html[at : tag.start() if tag else len(html)])
-        if not tag:
-            break
+            self.pieces.append((self.block, *self.state(), text))
+
+    def cut(self, size: int) -> None:
+        while len(self.stack) > size:
+            self.open[self.stack.pop()[0]] -= 1
+
+    def nearest(self, name: str) -> int | None:
+        """Place of the innermost open ``name``; an inline element is not looked for outside the current block."""
+        if self.open[name]:
+            for i in range(len(self.stack) - 1, -1, -1):
+                if self.stack[i][0] == name:
+                    return i
+                if name in INLINE and self.stack[i][0] not in INLINE:
+                    break
+        return None
+
+    def end(self, name: str) -> None:
+        at = self.nearest(name)
+        if at is not None:
+            self.cut(at)
+
+    def start(self, name: str, attributes: str) -> None:
+        if self.stack and self.stack[-1][0] == "head" and name not in IN_HEAD:
+            self.cut(len(self.stack) - 1)
+        if name not in INLINE:
+            inner = len(self.stack)
+            while inner and self.stack[inner - 1][0] in INLINE:
+                inner -= 1
+            if inner and (self.stack[inner - 1][0] == "p" or self.stack[inner - 1][0] == name in ITEMS):
+                self.cut(inner - 1)
+        article, around = self.state()
+        named = " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if attributes else ""
+        like_aside = name in ASIDE or bool(named and name not in ("body", "main") and NAMED_ASIDE.search(TOLD_OF.sub("", named)))
+        if like_aside:
+            self.outer.append(around)
+            self.depth.append(self.depth[around] + 1)
+            around = len(self.outer) - 1
+        elif name in ARTICLE:
+            holder = around
+            while holder not in self.holders:
+                self.holders.add(holder)
+                holder = self.outer[holder]
+        self.stack.append((name, article or name in ARTICLE or bool(named and NAMED_ARTICLE.search(named)), around))
+        self.open[name] += 1
+
+    def blocks(self) -> list[tuple[bool, str]]:
+        """The blocks outside boilerplate, unless such an element wraps the page's article.
+
+        Related pages and comments can be marked as articles too. They lie deeper in such
+        elements than the page's own article, which has the most text. Text outside all
+        such elements counts as the article where none is marked there.
+        """
+        found = [p for p in self.pieces if p[2] in self.holders]
+        sizes: Counter[int] = Counter()
+        for _, article, around, text in found:
+            sizes[self.depth[around]] += len(text) if article else 0
+        sizes[0] = sizes[0] or sum(len(text) for _, _, around, text in found if not around)
+        depth = max(sorted(sizes), key=sizes.__getitem__, default=0)
+        out = []
+        for _, block in groupby((p for p in found if self.depth[p[2]] <= depth), key=itemgetter(0)):
+            pieces = list(block)
+            text = " ".join(unescape("".join(p[3] for p in pieces)).split())
+            if text:
+                out.append((any(p[1] for p in pieces), text))
+        return out
+
+
+def blocks(html: str) -> list[tuple[bool, str]]:
+    """Text blocks in page order without marked boilerplate; true where markup says it is the article.
+
+    Takes time in proportion to the page's length, whatever its tags. A tag that the
+    page's end cuts off is no text.
+    """
+    page, at, unclosed = _Page(), 0, set()
+    for tag in iter(lambda: TAG.search(html, at), None):
+        page.add(html[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
             continue
         if name not in INLINE:
-            end_block()
+            page.block += 1
         elif name in VOID:
-            parts.append(" ")
+            page.add(" ")
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            page.end(name)
         elif name in UNPARSED:
-            close = re.compile(f"</{name}[^>]*>", re.IGNORECASE).search(html, at)
-            at = close.end() if close else len(html)
-            continue
-        elif name not in VOID and not tag[3].endswith("/"):
-            if name == "p" and any(s[0] == "p" for s in stack[-3:]):  # an open paragraph ends where the next begins
-                stack.pop(max(i for i, s in enumerate(stack) if s[0] == "p"))
-            named = " ".join("".join(m) for m in NAMES.findall(tag[3])).lower() if tag[3] else ""
-            like_aside = bool(named and name not in ("body", "main") and NAMED_ASIDE.search(TOLD_OF.sub("", named)))
-            if name in ARTICLE and not aside and not like_aside:
-                holders.update(around)
-            own = article or name in ARTICLE or bool(named and NAMED_ARTICLE.search(named))
-            stack.append((name, aside or name in ASIDE, own, (*around, at) if like_aside else around))
-        aside, article, around = stack[-1][1:] if stack else (False, False, ())
-    end_block()
-    return _without_named_asides(out, holders)
-
-
-def _without_named_asides(found: list[tuple[bool, str, tuple[int, ...]]], holders: set[int]) -> list[tuple[bool, str]]:
-    """The blocks outside elements named like boilerplate, unless such an element wraps the page's article.
-
-    Related pages and comments can be marked as articles too. They lie deeper in such
-    elements than the page's own article, which has the most text.
-    """
-    found = [f for f in found if holders.issuperset(f[2])]
-    sizes: Counter[int] = Counter()
-    for article, text, around in found:
-        sizes[len(around)] += len(text) if article else 0
-    depth = max(sorted(sizes), key=sizes.__getitem__, default=0)
-    return [(article, text) for article, text, around in found if len(around) <= depth]
+            close = None if name in unclosed else re.compile(rf"</{name}(?![^\s/>])[^>]*+>?+", re.IGNORECASE).search(html, at)
+            if close:
+                at = close.end()
+            else:  # as if the tag were not there
+                unclosed.add(name)
+        elif name not in VOID and not tag[4]:
+            page.start(name, tag[3])
+    page.add(html[at:])
+    return page.blocks()
 
 
 def _settled(found: list[tuple[bool, str]]) -> str | None:
@@ -166,7 +228,8 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
     comments go by their elements and names. Where an article is marked, its blocks are
     the text, also if other pages have them. Where none is, the suffixes of all pages of
     the same host are brought together by their first words, which finds the passages
-    that any two pages share; what only one page has is kept.
+    that any two pages share; what only one page has is kept. A page and its copies count
+    as one page there. Extra columns are left out, and an empty table gives an empty one.
 
     Returns one row per row of ``pages``: page_id, url, text (empty if there is none or
     html is null).
