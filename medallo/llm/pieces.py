@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from medallo.llm.arrow import slices
 SPACE = "▁"
 NEVER = np.iinfo(np.int64).max
 CACHED_WORDS = 300_000
+# Longer words whose merges wait for each other leave the common rounds.
+LONG_WORD = 256
 
 
 class PieceModel:
@@ -69,7 +72,9 @@ class PieceModel:
         """Piece ids of all ``words`` one after another, and each word's number of ids.
 
         Each round finds every word's best pair, merges its leftmost occurrences in
-        all words at once and closes the gaps; words without a pair leave.
+        all words at once and closes the gaps; words without a pair leave. So do long
+        words in which each merge decides the next, such as thousands of spaces: those
+        take one merge at a time from a heap, not one a round.
         """
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         at = np.minimum(np.searchsorted(self.chars, points), len(self.chars) - 1)
@@ -94,6 +99,14 @@ class PieceModel:
             unsafe = ~self.safe[merged[hits]]
             if unsafe.any():
                 risky = np.isin(word[hits], word[hits[unsafe]])
+                long = np.bincount(word[hits[risky]], minlength=len(words)) > 0
+                long &= np.bincount(word, minlength=len(words)) > LONG_WORD
+                if long.any():
+                    for w in np.flatnonzero(long):
+                        ids = self._merge_in_order(symbols[slice(*np.searchsorted(word, [w, w + 1]))])
+                        done.append((np.full(len(ids), w), ids))
+                    symbols, word, rank, merged = (x[~long[word]] for x in (symbols, word, rank, merged))
+                    continue
             hits = hits[np.where(risky, first, turn % 2 == 0)]
             symbols[hits] = merged[hits]
             stays = np.ones(len(symbols), bool)
@@ -108,6 +121,32 @@ class PieceModel:
         order = np.argsort(word, kind="stable")
         return self._with_bytes(symbols[order], word[order], len(words))
 
+    def _merge_in_order(self, symbols: np.ndarray) -> np.ndarray:
+        """The pieces of one word by single merges, the best pair's leftmost occurrence first."""
+        own, n = symbols.tolist(), len(symbols)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        ranks, merged = self._lookup(symbols[:-1], symbols[1:])
+        known: dict[tuple[int, int], tuple[int, int]] = {}
+        heap = [(r, i, own[i], own[i + 1], m) for i, (r, m) in enumerate(zip(ranks.tolist(), merged.tolist(), strict=True)) if r != NEVER]
+        heapify(heap)
+        while heap:
+            _, i, left, right, piece = heappop(heap)
+            j = after[i]
+            if own[i] != left or j == n or own[j] != right:
+                continue
+            own[i], own[j], after[i] = piece, -1, after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            for a in (before[i], i):
+                b = after[a] if a >= 0 else n
+                if b < n:
+                    pair = own[a], own[b]
+                    if pair not in known:
+                        known[pair] = tuple(int(x[0]) for x in self._lookup(*(np.array([p]) for p in pair)))
+                    if known[pair][0] != NEVER:
+                        heappush(heap, (known[pair][0], a, *pair, known[pair][1]))
+        return np.array([s for s in own if s >= 0], np.int64)
+
     def _pairs_at(self, symbols: np.ndarray, word: np.ndarray, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         after = np.minimum(spots + 1, len(symbols) - 1)
         rank, merged = self._lookup(symbols[spots], symbols[after])
