@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,11 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Candidates: unbroken strings of letters with digits, and chains of seven or more digits.
+# Candidates: unbroken strings of letters with digits, and whole chains of digits that no letter follows.
 SECRET = re.compile(r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{10,}+(?!@|\.\w)")
-NUMBER = re.compile(r"(?<![\w.+])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}+(?!\w)")
+CHAIN = re.compile(r"(?<![\w.+])\(?[0-9](?:[ ().-]{0,2}[0-9])*+")
+LETTER = re.compile(r"\w")
+CHAIN_DIGITS = 7
 
 # Words that announce a value of each kind.
 ANNOUNCED = {
@@ -82,11 +86,12 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     """Spans outside ``taken`` that the labelers vote on."""
     if not DIGIT.search(text):
         return []
-    out = []
-    for kind, start, end in sorted((kind, *m.span()) for kind, p in (("number", NUMBER), ("secret", SECRET)) for m in p.finditer(text)):
-        if not any(s < end and start < e for _, s, e in taken):
-            out.append((kind, start, end))
-    return out
+    found = [("number", *m.span()) for m in CHAIN.finditer(text) if sum(map(str.isdigit, m[0])) >= CHAIN_DIGITS and not LETTER.match(text, m.end())]
+    found += [("secret", *m.span()) for m in SECRET.finditer(text)]
+    starts = sorted(s for _, s, _ in taken)
+    # Where the spans that begin up to each start reach.
+    reach = [0, *accumulate((e for _, _, e in sorted(taken, key=lambda t: t[1])), max)]
+    return [(kind, start, end) for kind, start, end in found if reach[bisect_left(starts, end)] <= start]
 
 
 def votes(text: str, kind: str, start: int, end: int) -> str:
