@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +20,34 @@ PARTS, CODES = 8, 64
 BLOCK = 1024
 # Vectors that are placed in lists, numbers in a batch of placed ones, and pairs whose cosine is computed, at once.
 ROWS_AT_ONCE, NUMBERS_AT_ONCE, PAIRS_AT_ONCE = 2048, 1 << 20, 1 << 15
+# Sampled vectors of a list that tell in how many directions it varies.
+SPREAD_ROWS = 1024
 
 
 @dataclass
 class Quantiser:
-    """Centres of the inverted lists, and per part of a vector the codebook of residuals."""
+    """Centres of the inverted lists, and per part of a vector the codebook of residuals.
+
+    ``spread`` tells for each list how much of the way to a partner can lie along one
+    direction. Vectors of another length than the centres' are cut or filled up with
+    zeros: that brings none further apart, so partners are still found.
+    """
 
     centres: np.ndarray
     books: list[np.ndarray]
     edges: np.ndarray
+    spread: np.ndarray
 
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """List, codes and length of what the codes miss, of each unit vector."""
-        cell = _nearest(units, self.centres)
+    def placed(self, units: np.ndarray) -> np.ndarray:
+        width = self.centres.shape[1]
+        return np.pad(units[:, :width], ((0, 0), (0, max(0, width - units.shape[1]))))
+
+    def encode(self, units: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of each vector of a list, and the length of what they miss."""
         rest = units - self.centres[cell]
         codes = np.stack([_nearest(rest[:, a:b], book) for a, b, book in self._parts()], axis=1)
         missed = rest - np.hstack([book[codes[:, j]] for j, book in enumerate(self.books)])
-        return cell, codes.astype(np.uint8), np.linalg.norm(missed, axis=1)
+        return codes.astype(np.uint8), np.linalg.norm(missed, axis=1)
 
     def distances(self, units: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each unit vector to each coded one, summed from one table per part."""
@@ -64,11 +76,31 @@ def _means(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def _spread(rest: np.ndarray) -> float:
+    """Four deviations of a unit step's share along one direction, for steps that vary as ``rest`` does; at most all of it.
+
+    The mean squared cosine between different rows is one over the number of directions
+    that they vary in.
+    """
+    rest = rest[:SPREAD_ROWS]
+    squares = (rest**2).sum(axis=1)
+    pairs = squares.sum() ** 2 - (squares**2).sum()
+    alike = ((rest @ rest.T) ** 2).sum() - (squares**2).sum()
+    return min(1.0, 4 * np.sqrt(max(alike / pairs, 1 / rest.shape[1]))) if len(rest) >= 8 and pairs > 1e-12 else 1.0
+
+
 def fit(sample: np.ndarray, lists: int) -> Quantiser:
     centres = _means(sample, max(1, min(lists, len(sample))))
-    rest = sample - centres[_nearest(sample, centres)]
+    cell = _nearest(sample, centres)
+    rest = sample - centres[cell]
+    spread = np.array([_spread(rest[cell == i]) for i in range(len(centres))])
     edges = np.unique(np.linspace(0, sample.shape[1], PARTS + 1).astype(int))
-    return Quantiser(centres, [_means(rest[:, a:b], CODES) for a, b in zip(edges[:-1], edges[1:], strict=True)], edges)
+    return Quantiser(centres, [_means(rest[:, a:b], CODES) for a, b in zip(edges[:-1], edges[1:], strict=True)], edges, spread)
+
+
+def _radius(cosine: float) -> float:
+    """Distance of two unit vectors with this cosine."""
+    return float(np.sqrt(max(0.0, 2 - 2 * cosine)))
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -81,18 +113,27 @@ def _units(column: pa.Array) -> np.ndarray:
 ROW = "label string, cell int, search boolean, node long, n long, vector array<double>"
 
 
-def _list_batches(batches: Iterator[pa.RecordBatch], model: Quantiser, reach: float) -> Iterator[pa.RecordBatch]:
+def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+        sizes = pc.list_value_length(batch.column("vector"))
+        for size in pc.unique(sizes):
+            yield batch.filter(pc.equal(sizes, size))
+
+
+def _list_batches(batches: Iterator[pa.RecordBatch], model: Quantiser, radius: float) -> Iterator[pa.RecordBatch]:
     """Each vector once as a member of its list, and once for every list it searches."""
     squares = (model.centres**2).sum(axis=1)
     gaps = np.sqrt(np.maximum(squares[:, None] + squares[None] - 2 * model.centres @ model.centres.T, 0))
-    for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+    for batch in _of_one_length(batches):
         units = _units(batch.column("vector"))
-        near = squares - 2 * units @ model.centres.T
+        near = squares - 2 * model.placed(units) @ model.centres.T
         own = near.argmin(axis=1)
         # How far each vector is from the border between its own list and another.
         border = (near - near[np.arange(len(units)), own][:, None]) / np.maximum(2 * gaps[own], 1e-12)
         border[np.arange(len(units)), own] = -1
-        row, cell = np.nonzero(border <= reach)
+        # A partner in another list lies beyond that border.
+        spread = model.spread[own][:, None] if units.shape[1] == model.centres.shape[1] else 1.0
+        row, cell = np.nonzero(border <= radius * spread + 1e-9)
         rows, cells = np.concatenate([np.arange(len(units)), row]), np.concatenate([own, cell]).astype(np.int32)
         search = np.arange(len(rows)) >= len(units)
         step = max(1, NUMBERS_AT_ONCE // units.shape[1])
@@ -132,9 +173,9 @@ def _compare(table: pa.Table, model: Quantiser, cosine: float) -> pa.Table:
     u, v, links = [], [], []
     if len(askers) and len(members):
         cell = table.column("cell")[0].as_py()
-        _, codes, missed = model.encode(units[members])
-        radius = np.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
-        i, j = np.nonzero(model.distances(units[askers], cell, codes) <= radius + missed)
+        placed = model.placed(units)
+        codes, missed = model.encode(placed[members], cell)
+        i, j = np.nonzero(model.distances(placed[askers], cell, codes) <= _radius(cosine) + 1e-9 + missed)
         i, j = askers[i], members[j]
         parts = [slice(at, at + PAIRS_AT_ONCE) for at in range(0, len(i), PAIRS_AT_ONCE)]
         cosines = np.concatenate([np.einsum("ij,ij->i", units[i[p]], units[j[p]]) for p in parts] or [np.empty(0)])
@@ -164,15 +205,17 @@ def link_vectors(
     """Links between vectors of one label whose cosine is ``cosine`` or more, and the groups they form.
 
     The centres and codebooks are fitted to at most ``max_sample`` vectors; every vector
-    is indexed and searches. It searches its own list and all others whose border is
-    nearer than four deviations of the way to a partner, taken in a random direction.
-    Lists are kept per label, so the largest label sets their number. Equal vectors are
-    compared once.
+    is indexed and searches. It searches its own list and all others whose border a
+    partner can lie beyond. Where a list's vectors vary in up to 16 directions, that is
+    every list whose border is as near as a partner may be; where they vary in more, the
+    border must be within four deviations of a partner's distance along one direction.
+    Lists are kept per label and vector length, so the largest label sets their number.
+    Equal vectors are compared once.
 
     Returns one row per row of ``vectors``: vec_id, n_links, component_id (smallest id
     reachable, its own included), kept. Vectors that are null, zero, hold null or
-    non-finite numbers or have no label link with nothing; so do vectors whose length
-    differs from the sample's most common one.
+    non-finite numbers or have no label link with nothing; others link with vectors of
+    their own length. An empty table gives an empty one.
     """
     spark = vectors.sparkSession
     value = F.col(vector).cast("array<double>")
@@ -193,8 +236,8 @@ def link_vectors(
         sample = fitting.orderBy(F.xxhash64("node")).limit(max_sample).select("vector").toArrow().column("vector").combine_chunks()
         largest = fitting.groupBy("label").count().agg(F.max("count")).first()[0]
         model = fit(_units(sample), min(max_lists, largest // per_list + 1))
-        reach = 4 * np.sqrt(max(0.0, 2 - 2 * cosine)) / np.sqrt(sizes["size"])
-        lists = fitting.select("label", "node", "n", "vector").mapInArrow(partial(_list_batches, model=model, reach=reach), ROW)
+        kinds = distinct.select(F.concat_ws(":", F.size("vector"), "label").alias("label"), "node", "n", "vector")
+        lists = kinds.mapInArrow(partial(_list_batches, model=model, radius=_radius(cosine)), ROW)
         lists = stored(lists, "lists")
         # Large lists are cut into blocks of members and of searchers; every pair of blocks is one group.
         blocks = [F.ceil(F.count(F.when(F.col("search") == s, 1)) / BLOCK).alias(name) for s, name in ((False, "members"), (True, "searchers"))]

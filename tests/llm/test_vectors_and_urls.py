@@ -1,14 +1,15 @@
-"""Hard negatives and whitening against direct computation, URL rules against plain reading; all rows are made up for the tests."""
+"""Hard negatives, links and whitening against direct computation, URL rules against plain reading; all rows are made up for the tests."""
 
 from __future__ import annotations
 
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from medallo.llm import hard_negatives, url_filter, whitening
+from medallo.llm import hard_negatives, url_filter, vectors, whitening
 
 SCHEMA = "vec_id bigint, label int, embedding array<float>, id string, vector string, score string"
 NAN, INF = float("nan"), float("inf")
@@ -135,3 +136,48 @@ def test_urls_without_a_rule(spark):
     assert np.mean((chances >= 0.5) == blocked) >= 0.9
     nothing = url_filter.learn_urls(url_filter.sample_labels(spark).where("false"))
     assert nothing.chances(["a.org"], ["/"])[0] == pytest.approx(0.3)
+
+
+def _links(rows, cosine):
+    """Number of other vectors of the same label and length that each one is as near to as ``cosine``, by brute force."""
+    kinds, links = {}, {}
+    for i, label, v in rows:
+        if _fine(v) and label is not None and any(v):
+            kinds.setdefault((label, len(v)), []).append((i, np.array(v, np.float32).astype(float)))
+    for members in kinds.values():
+        units = np.stack([v / np.linalg.norm(v) for _, v in members])
+        near = ((units @ units.T) >= cosine).sum(axis=1) - 1
+        links |= dict(zip([i for i, _ in members], near.tolist(), strict=True))
+    return links
+
+
+def test_links_between_vectors_of_any_length(spark):
+    rows, _ = _vectors(spark)
+    random = np.random.default_rng(8)
+    for k, width in enumerate((3, 3, 9, 40)):
+        base = random.normal(size=width)
+        rows += [(1000 + 100 * k + i, 1, (base + 0.1 * random.normal(size=width)).tolist()) for i in range(40)]
+    rows = [(i, label, v) for i, label, v in rows if i is not None]
+    table = spark.createDataFrame([(*r, "a", "b", "c") for r in rows], SCHEMA)
+    found = vectors.link_vectors(table, per_list=10).collect()
+    expected = _links(rows, 0.93)
+    assert {r["vec_id"]: r["n_links"] for r in found} == {i: expected.get(i, 0) for i, *_ in rows}
+
+
+@pytest.mark.parametrize("directions", [4, 8, 16, 64])
+def test_partners_in_other_lists_are_reached(directions):
+    """Partners at a cosine of 0.931 among many lists, in data that varies along few directions."""
+    random = np.random.default_rng(directions)
+    axes = np.linalg.qr(random.normal(size=(64, directions)))[0].T
+    units = random.normal(size=(12_000, directions))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    step = random.normal(size=(1000, directions))
+    step -= (step * units[:1000]).sum(axis=1, keepdims=True) * units[:1000]
+    partners = 0.931 * units[:1000] + np.sqrt(1 - 0.931**2) * step / np.linalg.norm(step, axis=1, keepdims=True)
+    model = vectors.fit(units @ axes, 512)
+    vector = pa.array(list(units[:1000] @ axes))
+    batch = pa.RecordBatch.from_arrays([pa.array(["a"] * 1000), pa.array(range(1000)), pa.array([1] * 1000), vector], ["label", "node", "n", "vector"])
+    searched = pa.Table.from_batches(vectors._list_batches(iter([batch]), model, vectors._radius(0.93))).select(["node", "cell", "search"]).to_pylist()
+    searched = {(r["node"], r["cell"]) for r in searched if r["search"]}
+    lists = vectors._nearest(partners @ axes, model.centres).tolist()
+    assert np.mean([pair in searched for pair in enumerate(lists)]) >= 0.99
