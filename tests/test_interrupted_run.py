@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -63,3 +64,18 @@ def test_next_run_repairs_a_stopped_one(spark, scratch, landing, monkeypatch, wr
     assert outcomes == [(1, "INGESTED"), (2, "INGESTED"), (3, "INGESTED"), (4, "FAILED"), (5, "SKIPPED")]
     audit = Counter((r["dataset"], r["status"], r["input_rows"]) for r in read_audit(spark, scratch).where("status <> 'SKIPPED'").collect())
     assert audit == {("customers", "SUCCESS", 6): 1, ("products", "SUCCESS", 5): 1, ("sales", "SUCCESS", 9): 1, ("sales", "FAILED", 2): 1}
+
+
+@pytest.mark.parametrize("folders", [False, True])
+def test_data_files_grow_with_rows_not_with_landed_files(spark, scratch, folders):
+    """Forty deliveries of one line each, made up for the test."""
+    header, orders = S_HEADER, [(f"R{i}", "2026-02-20", "K-ada", "tea-01", "1", "4.25") for i in range(100, 140)]
+    files = [(i, "sales", f"pos-{i}", f"landing/sales/{i}.csv", header, T0, T0) for i in range(100, 140)]
+    root = write_landing(spark, f"{scratch}/landing", extra_files=files, extra_sales=[r for i, o in enumerate(orders, 100) for r in numbered(i, [o])])
+    state = f"{scratch}/state"
+    with pytest.raises(RunStopped):
+        StrictJob(spark, Landing.read(spark, root), state, batch_folders=folders).run(until="bronze")
+    stored = [f for _, _, names in os.walk(StateLayout(state).bronze(SALES)) for f in names if f.startswith("part-")]
+    assert len(stored) == 41 if folders else len(stored) <= 4
+    rows = strict_job.read_bronze(spark, state, SALES)
+    assert rows.count() == 49 and rows.select("_batch_id").distinct().count() == 41
