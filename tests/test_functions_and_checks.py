@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from medallo.functions import MISSING_TOKENS, null_if_missing, parse_date, parse_decimal, parse_utc_timestamp, strict_flag
-from medallo.operators import quality
+from medallo.operators import marts, quality
 from medallo.operators.dedup import keep_first, keep_last, later_rows
 
 
@@ -75,3 +75,12 @@ def test_dedup_survivor_is_order_not_partitioning(spark):
             expect_last[k] = v
         assert first == expect_first and last == expect_last
         assert later_rows(d, keep_first(d, "k", order)).count() == len(rows) - len(expect_first)
+
+
+def test_rollup_counts_rows_where_orders_are_unique(spark):
+    rows = [("A1", "TX", "K1", Decimal(2)), ("A2", "TX", "K2", Decimal(3)), ("A3", None, "K3", Decimal(4))]
+    fact = spark.createDataFrame(rows, "order_id string, state string, customer_id string, revenue decimal(37,8)")
+    counted = marts.revenue_rollup_state_customer(fact, one_row_per_order=True)
+    assert sorted(map(str, counted.collect())) == sorted(map(str, marts.revenue_rollup_state_customer(fact).collect()))
+    # Distinct counting groups by order, which would hold every order id in memory.
+    assert "distinct" not in counted._jdf.queryExecution().optimizedPlan().toString().lower()
