@@ -79,3 +79,15 @@ def test_data_files_grow_with_rows_not_with_landed_files(spark, scratch, folders
     assert len(stored) == 41 if folders else len(stored) <= 4
     rows = strict_job.read_bronze(spark, state, SALES)
     assert rows.count() == 49 and rows.select("_batch_id").distinct().count() == 41
+
+
+def test_dead_letters_of_a_run_share_data_files(spark, scratch):
+    """Forty sales files without prices, made up for the test."""
+    files = [(i, "sales", f"pos-{i}", f"landing/sales/{i}.csv", S_HEADER[:-1], T0, T0) for i in range(100, 140)]
+    lines = [r for i in range(100, 140) for r in numbered(i, [(*ORDERS[0][:-1], None)])]
+    root, state = write_landing(spark, f"{scratch}/landing", extra_files=files, extra_sales=lines), f"{scratch}/state"
+    _ingest(spark, Landing.read(spark, root), state)
+    folder = StateLayout(state).dead_letter(SALES)
+    stored = [f for _, _, names in os.walk(folder) for f in names if f.startswith("part-")]
+    assert len(stored) <= 8
+    assert sorted(r[0] for r in spark.read.parquet(folder).select("file_id").collect()) == list(range(100, 140))
