@@ -73,3 +73,13 @@ def test_missing_file_is_an_error(spark, scratch):
         f.write("a,b\n1,2\n")
     with pytest.raises(FileNotFoundError, match="gone.csv"):
         read_csv_files(spark, scratch, files, ("a", "b"))
+
+
+def test_files_are_opened_once(spark, scratch):
+    """What is read stays the same when the files are gone."""
+    name = os.path.join(scratch, "once.csv")
+    with open(name, "w") as f:
+        f.write('a,b\n1,"x\ny"\n')
+    rows, overlong = read_csv_files(spark, scratch, spark.createDataFrame([(1, "once.csv")], "file_id bigint, file_name string"), ("a", "b"))
+    os.remove(name)
+    assert [tuple(r) for r in rows.collect()] == [(1, 2, "1", "x\ny")] and overlong.count() == 0
