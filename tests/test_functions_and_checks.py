@@ -8,8 +8,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from medallo.functions import MISSING_TOKENS, null_if_missing, parse_date, parse_decimal, parse_utc_timestamp, strict_flag
-from medallo.operators import marts, quality
+from medallo.operators import cleanse, marts, quality
 from medallo.operators.dedup import keep_first, keep_last, later_rows
+from medallo.retail import SALES
 
 
 def _one_col(spark, values, expr):
@@ -84,3 +85,12 @@ def test_rollup_counts_rows_where_orders_are_unique(spark):
     assert sorted(map(str, counted.collect())) == sorted(map(str, marts.revenue_rollup_state_customer(fact).collect()))
     # Distinct counting groups by order, which would hold every order id in memory.
     assert "distinct" not in counted._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_failing_rules_keep_their_order_and_are_compiled(spark, capsys):
+    line = spark.createDataFrame([(None, "soon", "0", None, True, False), ("R1", "2026-02-20", "1", "4.25", True, True)],
+                                 "order_id string, order_date string, quantity string, unit_price string, _has_customer boolean, _has_product boolean")
+    found = line.select(cleanse.reasons(cleanse.strict_rules(SALES)).alias("r"))
+    assert [r[0] for r in found.collect()] == [["missing_id", "missing_order_date", "missing_price", "nonpositive_quantity", "unknown_product"], []]
+    found.explain()
+    assert "lambda" not in capsys.readouterr().out
