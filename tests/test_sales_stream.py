@@ -59,3 +59,10 @@ def test_stream_equals_batch_over_restarts(spark, scratch):
     assert _values(stream.quarantine()) == _values(cleanse.quarantine_rows(split).select(*stream.quarantine().columns))
     assert {r["order_id"] for r in stream.silver_sales().collect()} == {"R7", "R8", "R9", "R13", "R20", "R21"}
     assert sum(float(r["revenue"]) for r in stream.daily_revenue().collect()) == pytest.approx(16 + 12.4 + 30.5 + 22 + 12.4 + 4.25)
+
+
+def test_known_repeats_are_not_looked_for(spark):
+    rows = spark.createDataFrame([(1, 2, False), (1, 3, True)], "file_id long, line_no long, repeated boolean")
+    split = cleanse.StrictSplit(cleanse.SALES, rows, rows.where("not repeated"), repeats=rows.where("repeated"))
+    assert [r["line_no"] for r in split.duplicates.collect()] == [3]
+    assert "Join" not in split.duplicates._jdf.queryExecution().optimizedPlan().toString()
