@@ -79,6 +79,7 @@ def test_data_files_grow_with_rows_not_with_landed_files(spark, scratch, folders
     assert len(stored) == 41 if folders else len(stored) <= 4
     rows = strict_job.read_bronze(spark, state, SALES)
     assert rows.count() == 49 and rows.select("_batch_id").distinct().count() == 41
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()  # reading all batches looks none of them up
 
 
 def test_dead_letters_of_a_run_share_data_files(spark, scratch):
