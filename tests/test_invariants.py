@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from medallo.plans import views
+from medallo.plans.strict import StrictPlan
+from medallo.sources.landing import Landing
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +67,10 @@ def test_results_do_not_depend_on_partitioning(spark, root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert outputs[0] == outputs[1]
+
+
+def test_sales_of_one_customer_are_not_sorted_in_one_task(spark, root):
+    plan = StrictPlan(Landing.read(spark, root))
+    for sales in (plan.silver.quarantine(),):
+        joins = sales._jdf.queryExecution().sparkPlan().toString()
+        assert joins.count("ShuffledHashJoin") == 2
