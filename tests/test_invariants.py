@@ -71,6 +71,6 @@ def test_results_do_not_depend_on_partitioning(spark, root):
 
 def test_sales_of_one_customer_are_not_sorted_in_one_task(spark, root):
     plan = StrictPlan(Landing.read(spark, root))
-    for sales in (plan.silver.quarantine(),):
+    for sales in (plan.silver.quarantine(), plan.silver.sales.kept):
         joins = sales._jdf.queryExecution().sparkPlan().toString()
         assert joins.count("ShuffledHashJoin") == 2
