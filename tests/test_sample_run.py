@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from medallo.operators import marts
 from medallo.plans import runs, views
 from medallo.plans.strict_job import StrictJob, gold_table, read_audit
 from medallo.sources.landing import Landing
@@ -86,3 +87,12 @@ def test_bronze_compaction_stats_match_the_ingest(spark, scratch):
     stats = {r["file_id"]: r for r in runs.bronze_compaction_stats(spark, root).collect()}
     assert {i: r["row_count"] for i, r in stats.items()} == {1: 6, 2: 5, 3: 9}
     assert all(r["data_files"] >= 1 and r["total_bytes"] > 0 for r in stats.values())
+
+
+def test_orders_are_counted_without_a_shuffle_of_their_ids(spark):
+    """Three orders made up for the test."""
+    fact = spark.createDataFrame([("R1", 2), ("R2", 3), ("R3", 5)], "order_id string, revenue int").withColumn("revenue", F.col("revenue").cast("decimal(37,8)"))
+    rejected = spark.createDataFrame([(4,)], "rejected_rows bigint")
+    quick = marts.strict_kpis(fact, rejected, one_row_per_order=True)
+    assert "distinct" not in quick._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(quick.collect()) == sorted(marts.strict_kpis(fact, rejected).collect()) == [("rejected_rows", 4.0), ("total_orders", 3.0), ("total_revenue", 10.0)]
