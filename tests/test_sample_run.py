@@ -6,9 +6,12 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from medallo.operators import marts
+from medallo.operators import cleanse, marts
 from medallo.plans import runs, views
+from medallo.plans.strict import StrictPlan
 from medallo.plans.strict_job import StrictJob, gold_table, read_audit
+from medallo.retail import SALES
+from medallo.session import cut_lineage
 from medallo.sources.landing import Landing
 from tests.sample_landing import write_landing
 
@@ -89,6 +92,17 @@ def test_bronze_compaction_stats_match_the_ingest(spark, scratch):
     assert all(r["data_files"] >= 1 and r["total_bytes"] > 0 for r in stats.values())
 
 
+def test_duplicates_are_marked_where_first_rows_are_found(spark, tmp_path):
+    plan = StrictPlan(Landing.read(spark, write_landing(spark, str(tmp_path / "landing"))))
+    rows, parents = plan.input_rows(SALES), (plan.customers_split, plan.products_split)
+    marked, searched = cleanse.split_sales(rows, *parents, one_pass=True), cleanse.split_sales(rows, *parents)
+    stored = cleanse.parted(SALES, rows, cut_lineage(marked.marked))
+    assert "Join" not in stored.duplicates._jdf.queryExecution().optimizedPlan().toString()
+    for split in (marked, stored):
+        assert sorted(cleanse.quarantine_rows(split).collect(), key=str) == sorted(cleanse.quarantine_rows(searched).collect(), key=str)
+        assert sorted(split.valid.collect()) == sorted(searched.valid.collect())
+
+
 def test_orders_are_counted_without_a_shuffle_of_their_ids(spark):
     """Three orders made up for the test."""
     fact = spark.createDataFrame([("R1", 2), ("R2", 3), ("R3", 5)], "order_id string, revenue int").withColumn("revenue", F.col("revenue").cast("decimal(37,8)"))
